@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_metrics.operators.periods import monthly_periods, weekly_periods
-from plant_metrics.plans import reports
+from plant_metrics.plans import audits, breakdowns, calendar, reports
 from plant_metrics.sources.parquet import load_tables
 
 # The plant's reporting history: weekly rows for every Monday of 2023-2026,
@@ -115,3 +115,130 @@ def total_hours_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def other_hours_monthly(spark: SparkSession, root: str) -> DataFrame:
     return reports.other_hours_monthly(load_tables(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Calendar
+# --------------------------------------------------------------------------
+
+def work_week(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.work_week(calendar.release_dates(load_tables(spark, root)))
+
+
+def previous_month(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.previous_month(calendar.release_dates(load_tables(spark, root)))
+
+
+def month_close_due(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.month_close_due(calendar.release_dates(load_tables(spark, root)))
+
+
+def reporting_period(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.reporting_period(calendar.release_dates(load_tables(spark, root)))
+
+
+def period_labels(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.period_labels(calendar.release_dates(load_tables(spark, root)))
+
+
+# --------------------------------------------------------------------------
+# Breakdowns
+# --------------------------------------------------------------------------
+
+def released_weight_by_work_center(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.released_weight_by_work_center(load_tables(spark, root), history_weeks(spark))
+
+
+def released_weight_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.released_weight_by_warehouse(load_tables(spark, root), history_weeks(spark))
+
+
+def consumed_weight_by_movement_type(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.consumed_weight_by_movement_type(load_tables(spark, root), history_weeks(spark))
+
+
+def consumed_weight_by_source_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.consumed_weight_by_source_warehouse(load_tables(spark, root),
+                                                          history_weeks(spark))
+
+
+def consumed_weight_by_stock_item_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.consumed_weight_by_stock_item_monthly(load_tables(spark, root))
+
+
+def top_consumed_items(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.top_consumed_items(load_tables(spark, root))
+
+
+def shipped_weight_by_shipment(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.shipped_weight_by_shipment(load_tables(spark, root))
+
+
+def project_hours_by_order(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.project_hours_by_order(load_tables(spark, root))
+
+
+def project_hours_by_employee(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.project_hours_by_employee(load_tables(spark, root))
+
+
+def hours_by_work_center(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.hours_by_work_center(load_tables(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Audits
+# --------------------------------------------------------------------------
+
+def release_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.release_fanout_audit(load_tables(spark, root))
+
+
+def shipment_line_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.shipment_line_fanout_audit(load_tables(spark, root))
+
+
+def project_link_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return audits.project_link_duplicates(load_tables(spark, root))
+
+
+def negative_other_hours_months(spark: SparkSession, root: str) -> DataFrame:
+    return audits.negative_other_hours_months(load_tables(spark, root), history_months(spark),
+                                              REPORT_AS_OF)
+
+
+def week_month_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return audits.week_month_reconciliation(load_tables(spark, root), history_weeks(spark),
+                                            history_months(spark))
+
+
+def end_bound_cutoff_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.end_bound_cutoff_audit(load_tables(spark, root), history_weeks(spark))
+
+
+def late_movements_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_movements_by_week(load_tables(spark, root), history_weeks(spark))
+
+
+def late_time_entries_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_time_entries_by_month(load_tables(spark, root), history_months(spark))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return audits.orphan_references(load_tables(spark, root))
+
+
+def duplicate_rows_by_table(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_rows_by_table(load_tables(spark, root))
+
+
+def null_counts_by_column(spark: SparkSession, root: str) -> DataFrame:
+    return audits.null_counts_by_column(load_tables(spark, root))
+
+
+def code_variants(spark: SparkSession, root: str) -> DataFrame:
+    return audits.code_variants(load_tables(spark, root))
+
+
+def released_demand_drop_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return audits.released_demand_drop_reasons(load_tables(spark, root))
