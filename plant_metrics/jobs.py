@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_metrics.operators.periods import monthly_periods, weekly_periods
-from plant_metrics.plans import audits, breakdowns, calendar, reports
+from plant_metrics.plans import audits, breakdowns, calendar, history, reports
+from plant_metrics.session import fresh_folder
 from plant_metrics.sources.parquet import load_tables
 
 # The plant's reporting history: weekly rows for every Monday of 2023-2026,
@@ -24,6 +25,9 @@ HISTORY_LAST_MONDAY = "2026-12-28"
 HISTORY_FIRST_MONTH = "2023-01-01"
 HISTORY_LAST_MONTH = "2026-12-01"
 REPORT_AS_OF = "2027-01-04 08:00:00"
+# The span the history covers, and the first weekly run after it.
+HISTORY_SPAN = ("2023-01-01", "2026-12-31")
+FIRST_RUN_AFTER_HISTORY = "2027-01-04"
 # The year-to-date series are shown as of the last working day of 2026.
 YTD_AS_OF = "2026-12-31 12:00:00"
 
@@ -242,3 +246,40 @@ def code_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def released_demand_drop_reasons(spark: SparkSession, root: str) -> DataFrame:
     return audits.released_demand_drop_reasons(load_tables(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Histories
+# --------------------------------------------------------------------------
+
+def _history_paths(spark: SparkSession, weekly_path: str | None, monthly_path: str | None):
+    if weekly_path and monthly_path:
+        return weekly_path, monthly_path
+    base = fresh_folder(spark, "histories")
+    return weekly_path or f"{base}/weekly", monthly_path or f"{base}/monthly"
+
+
+def weekly_report_refresh(spark: SparkSession, root: str, weekly_path: str | None = None,
+                          as_of=REPORT_AS_OF) -> DataFrame:
+    weekly_path, _ = _history_paths(spark, weekly_path, "-")
+    return history.weekly_refresh(load_tables(spark, root), weekly_path, as_of)
+
+
+def monthly_report_refresh(spark: SparkSession, root: str, monthly_path: str | None = None,
+                           as_of=REPORT_AS_OF) -> DataFrame:
+    _, monthly_path = _history_paths(spark, "-", monthly_path)
+    return history.monthly_refresh(load_tables(spark, root), monthly_path, as_of)
+
+
+def refresh_reports(spark: SparkSession, root: str, weekly_path: str | None = None,
+                    monthly_path: str | None = None) -> DataFrame:
+    weekly_path, monthly_path = _history_paths(spark, weekly_path, monthly_path)
+    runs = history.run_dates_table(spark, HISTORY_FIRST_MONDAY, FIRST_RUN_AFTER_HISTORY)
+    return history.refresh_reports(load_tables(spark, root), runs, weekly_path, monthly_path)
+
+
+def report_history_backfill(spark: SparkSession, root: str, weekly_path: str | None = None,
+                            monthly_path: str | None = None) -> DataFrame:
+    weekly_path, monthly_path = _history_paths(spark, weekly_path, monthly_path)
+    return history.report_history_backfill(load_tables(spark, root), weekly_path, monthly_path,
+                                           HISTORY_SPAN[0], HISTORY_SPAN[1], REPORT_AS_OF)
