@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plant_metrics.operators.periods import monthly_periods, weekly_periods
 from plant_metrics.plans import audits, breakdowns, calendar, history, reports
 from plant_metrics.session import fresh_folder
+from plant_metrics.sources import extract, validation
 from plant_metrics.sources.parquet import load_tables
 
 # The plant's reporting history: weekly rows for every Monday of 2023-2026,
@@ -283,3 +284,18 @@ def report_history_backfill(spark: SparkSession, root: str, weekly_path: str | N
     weekly_path, monthly_path = _history_paths(spark, weekly_path, monthly_path)
     return history.report_history_backfill(load_tables(spark, root), weekly_path, monthly_path,
                                            HISTORY_SPAN[0], HISTORY_SPAN[1], REPORT_AS_OF)
+
+
+# --------------------------------------------------------------------------
+# Sources
+# --------------------------------------------------------------------------
+
+def source_extract(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or fresh_folder(spark, "extracts")
+    return extract.source_extract(load_tables(spark, root), out_root)
+
+
+def source_validation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or fresh_folder(spark, "validation")
+    summary, _ = validation.validate_sources(spark, root, out_root)
+    return summary
