@@ -17,6 +17,7 @@ from plant_metrics.plans import audits, breakdowns, calendar, history, reports
 from plant_metrics.session import fresh_folder
 from plant_metrics.sources import extract, validation
 from plant_metrics.sources.parquet import load_tables
+from plant_metrics.streaming import aggregates, ingest
 
 # The plant's reporting history: weekly rows for every Monday of 2023-2026,
 # monthly rows for every month of 2023-2026, and the report time of the first
@@ -299,3 +300,72 @@ def source_validation(spark: SparkSession, root: str, out_root: str | None = Non
     out_root = out_root or fresh_folder(spark, "validation")
     summary, _ = validation.validate_sources(spark, root, out_root)
     return summary
+
+
+# --------------------------------------------------------------------------
+# Streams
+# --------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, table: str):
+    return ingest.source_stream(spark, root, table, file_glob=f"{table}.parquet")
+
+
+def _ingest(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
+    out = out or fresh_folder(spark, f"{table}_raw")
+    query = ingest.ingest(_stream(spark, root, table), f"{out}/table", f"{out}/checkpoint")
+    query.awaitTermination()
+    return ingest.read_raw(spark, f"{out}/table", table)
+
+
+def stock_movement_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "stock_movement", out)
+
+
+def time_entry_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "time_entry", out)
+
+
+def _keyed(spark: SparkSession, facts: DataFrame, out: str | None, purpose: str) -> DataFrame:
+    out = out or fresh_folder(spark, purpose)
+    aggregates.run_keyed(facts, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
+    return aggregates.current_totals(spark, f"{out}/totals")
+
+
+def consumed_weight_daily_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    facts = aggregates.consumed_stream_facts(_stream(spark, root, "stock_movement"), t)
+    return aggregates.daily_from_totals(_keyed(spark, facts, out, "consumed_weight_daily"))
+
+
+def released_weight_daily_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    facts = aggregates.released_stream_facts(_stream(spark, root, "material_demand"), t)
+    return aggregates.daily_from_totals(_keyed(spark, facts, out, "released_weight_daily"))
+
+
+def shipped_weight_daily_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    facts = aggregates.shipped_stream_facts(_stream(spark, root, "shipment_line"), t)
+    return aggregates.daily_from_totals(_keyed(spark, facts, out, "shipped_weight_daily"))
+
+
+def total_hours_monthly_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    facts = aggregates.total_hours_stream_facts(_stream(spark, root, "time_entry"))
+    return aggregates.monthly_from_totals(_keyed(spark, facts, out, "total_hours_monthly"))
+
+
+def project_hours_monthly_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    facts = aggregates.project_hours_stream_facts(_stream(spark, root, "time_entry"), t)
+    return aggregates.monthly_from_totals(_keyed(spark, facts, out, "project_hours_monthly"))
+
+
+def weekly_report_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    out = out or fresh_folder(spark, "weekly_report_stream")
+    query = aggregates.run_weekly_report_stream(
+        t, _stream(spark, root, "stock_movement"), _stream(spark, root, "material_demand"),
+        _stream(spark, root, "shipment_line"), history_weeks(spark),
+        f"{out}/totals", f"{out}/weekly", f"{out}/checkpoint")
+    query.awaitTermination()
+    return history.read_history(spark, f"{out}/weekly")
