@@ -25,6 +25,8 @@ from plant_metrics.functions.calendar import midnight, month_start
 # rather than broadcast; a broadcast calendar of this size is a few MB.
 BROADCAST_CALENDAR_ROWS = 200_000
 
+PERIOD_SCHEMA = "period_start date, period_end date"
+
 
 def _date(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -38,6 +40,8 @@ def weekly_periods(spark: SparkSession, first_monday="2023-01-02",
                    last_monday="2026-12-28", length_days: int = 5) -> DataFrame:
     """Every Monday from ``first_monday`` to ``last_monday``, ending four days later."""
     first, last = _date(first_monday), _date(last_monday)
+    if first > last:
+        return spark.createDataFrame([], PERIOD_SCHEMA)
     return (spark.range(1)
             .select(F.explode(F.sequence(F.lit(first), F.lit(last),
                                          F.expr("INTERVAL 7 DAYS"))).alias("period_start"))
@@ -49,6 +53,8 @@ def monthly_periods(spark: SparkSession, first_month="2023-01-01",
                     last_month="2026-12-01") -> DataFrame:
     """Every calendar month from ``first_month`` to ``last_month``, ending on its last day."""
     first, last = _date(first_month).replace(day=1), _date(last_month).replace(day=1)
+    if first > last:
+        return spark.createDataFrame([], PERIOD_SCHEMA)
     return (spark.range(1)
             .select(F.explode(F.sequence(F.lit(first), F.lit(last),
                                          F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
@@ -58,7 +64,7 @@ def monthly_periods(spark: SparkSession, first_month="2023-01-01",
 def periods_from_rows(spark: SparkSession, rows) -> DataFrame:
     """Periods from ``(start, end)`` pairs given by a caller."""
     data = [(_date(s), _date(e)) for s, e in rows]
-    return spark.createDataFrame(data, "period_start date, period_end date")
+    return spark.createDataFrame(data, PERIOD_SCHEMA)
 
 
 def normalize_periods(periods: DataFrame) -> DataFrame:
