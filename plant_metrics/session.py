@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,9 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own disk is
+        # shared by every task, so a fresh folder there serves, and is set on the
+        # session so later lookups agree.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="plant_metrics-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at storage every executor reaches")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
