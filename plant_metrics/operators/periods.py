@@ -84,29 +84,35 @@ def period_days(periods: DataFrame) -> DataFrame:
 class PeriodSet:
     """A set of report periods with the facts about it that plans need.
 
-    Built once per report: one small aggregate gives the overall bounds (used
-    as literal scan filters, so pushdown survives) and the number of calendar
-    days (the proven size of the broadcast calendar).
+    Built once per report.  Periods are parameters, not data: up to
+    ``BROADCAST_CALENDAR_ROWS`` of them are fetched in one bounded ``take`` and
+    pinned as local rows, which gives the overall bounds (used as literal scan
+    filters, so pushdown survives) and the number of calendar days (the proven
+    size of the broadcast calendar).  Larger sets stay distributed and are
+    described by one aggregate.
     """
 
     def __init__(self, periods: DataFrame):
         periods = normalize_periods(periods)
-        row = periods.agg(
-            F.min("period_start").alias("lo"),
-            F.max("period_end").alias("hi"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.datediff("period_end", "period_start") + 1).alias("days"),
-        ).first()
-        self.lo: dt.date | None = row["lo"]
-        self.hi: dt.date | None = row["hi"]
-        self.count: int = int(row["n"] or 0)
-        self.days: int = int(row["days"] or 0)
-        if self.count <= BROADCAST_CALENDAR_ROWS:
-            # A bounded parameter table: pin it as local rows so each measure
-            # that reuses it does not recompute the de-duplication.
-            spark = periods.sparkSession
-            self.periods = spark.createDataFrame(periods.collect(), periods.schema)
+        spark = periods.sparkSession
+        head = periods.take(BROADCAST_CALENDAR_ROWS + 1)
+        if len(head) <= BROADCAST_CALENDAR_ROWS:
+            rows = [(r["period_start"], r["period_end"]) for r in head]
+            known = [(a, b) for a, b in rows if a is not None and b is not None]
+            self.count: int = len(rows)
+            self.lo: dt.date | None = min((a for a, _ in known), default=None)
+            self.hi: dt.date | None = max((b for _, b in known), default=None)
+            self.days: int = sum(abs((b - a).days) + 1 for a, b in known)
+            self.periods = spark.createDataFrame(rows, PERIOD_SCHEMA)
         else:
+            row = periods.agg(
+                F.min("period_start").alias("lo"),
+                F.max("period_end").alias("hi"),
+                F.count(F.lit(1)).alias("n"),
+                F.sum(F.abs(F.datediff("period_end", "period_start")) + 1).alias("days"),
+            ).first()
+            self.lo, self.hi = row["lo"], row["hi"]
+            self.count, self.days = int(row["n"] or 0), int(row["days"] or 0)
             self.periods = periods
 
     def calendar(self) -> DataFrame:

@@ -4,23 +4,21 @@ A history is a Parquet table partitioned by ``period_start`` with one row per
 period.  Writing a period replaces exactly its partition (dynamic partition
 overwrite), so a rerun, or a restart after a failed run, rewrites the same
 rows and never duplicates a period; partitions of other periods are never
-touched.  Rows are computed once, staged in the run's own folder, and only
-then published into the history, so the rows a job reports having written are
-the rows it wrote.
+touched.  The periods a run writes are fixed before it writes, so the rows it
+reports are read back from the history for exactly those periods.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plant_metrics.functions import calendar as cal
-from plant_metrics.operators.periods import monthly_periods, weekly_periods
+from plant_metrics.operators.periods import (
+    BROADCAST_CALENDAR_ROWS, PeriodSet, monthly_periods, weekly_periods,
+)
 from plant_metrics.plans import reports
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
 from plant_metrics.schemas import (
@@ -42,12 +40,6 @@ def read_history(spark: SparkSession, path: str, schema=WEEKLY_REPORT) -> DataFr
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _stage(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows once to a staging folder and read them back, cutting the lineage."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def upsert(rows: DataFrame, path: str) -> None:
     """Replace the partitions of the given periods in a history; others stay as they are."""
     (rows.repartition("period_start")
@@ -57,24 +49,22 @@ def upsert(rows: DataFrame, path: str) -> None:
      .parquet(path))
 
 
-def _staging(path: str) -> str:
-    """The run's own folder beside the history: it keeps the rows this run wrote."""
-    parent = os.path.dirname(path.rstrip("/")) or "."
-    return os.path.join(parent, "_runs", f"{os.path.basename(path.rstrip('/'))}-{uuid.uuid4().hex}")
+def write_weekly(rows: DataFrame, path: str) -> None:
+    """Upsert weekly report rows by ``period_start``."""
+    upsert(rows.select(*WEEKLY_REPORT.fieldNames()), path)
 
 
-def write_weekly(rows: DataFrame, path: str) -> DataFrame:
-    """Upsert weekly report rows by ``period_start``; returns the staged rows written."""
-    staged = _stage(rows.select(*WEEKLY_REPORT.fieldNames()), _staging(path))
-    upsert(staged, path)
-    return staged
+def write_monthly(rows: DataFrame, path: str) -> None:
+    """Upsert monthly report rows by ``period_start``."""
+    upsert(rows.select(*MONTHLY_REPORT.fieldNames()), path)
 
 
-def write_monthly(rows: DataFrame, path: str) -> DataFrame:
-    """Upsert monthly report rows by ``period_start``; returns the staged rows written."""
-    staged = _stage(rows.select(*MONTHLY_REPORT.fieldNames()), _staging(path))
-    upsert(staged, path)
-    return staged
+def stored_rows(spark: SparkSession, path: str, periods: PeriodSet, schema=WEEKLY_REPORT) -> DataFrame:
+    """The stored rows of the given periods."""
+    keys = periods.periods.select("period_start")
+    return read_history(spark, path, schema).join(F.broadcast(keys), "period_start", "left_semi") \
+        if periods.count <= BROADCAST_CALENDAR_ROWS else \
+        read_history(spark, path, schema).join(keys, "period_start", "left_semi")
 
 
 def pending_periods(periods: DataFrame, stored: DataFrame) -> DataFrame:
@@ -152,13 +142,15 @@ def refresh_reports(t: Tables, run_dates: DataFrame, weekly_path: str, monthly_p
     Hours use the latest run time as ``as_of``; every month reported is
     closed by then.  Returns the rows written, one per (kind, period_start).
     """
+    spark = t.spark
     as_of = run_dates.agg(F.max("run_at")).first()[0]
     schedule = report_schedule(run_dates, rules)
-    weeks = schedule.where(F.col("kind") == WEEK).select("period_start", "period_end")
-    months = schedule.where(F.col("kind") == MONTH).select("period_start", "period_end")
-    written_weeks = write_weekly(reports.weekly_report(t, weeks, rules), weekly_path)
-    written_months = write_monthly(reports.monthly_report(t, months, as_of, rules), monthly_path)
-    return as_report_rows(written_weeks, written_months)
+    weeks = PeriodSet(schedule.where(F.col("kind") == WEEK).select("period_start", "period_end"))
+    months = PeriodSet(schedule.where(F.col("kind") == MONTH).select("period_start", "period_end"))
+    write_weekly(reports.weekly_report(t, weeks, rules), weekly_path)
+    write_monthly(reports.monthly_report(t, months, as_of, rules), monthly_path)
+    return as_report_rows(stored_rows(spark, weekly_path, weeks, WEEKLY_REPORT),
+                          stored_rows(spark, monthly_path, months, MONTHLY_REPORT))
 
 
 def report_history_backfill(t: Tables, weekly_path: str, monthly_path: str,
@@ -178,11 +170,13 @@ def report_history_backfill(t: Tables, weekly_path: str, monthly_path: str,
     first_month = first if first.day == 1 else (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     months = (monthly_periods(spark, first_month, last.replace(day=1))
               .where(F.col("period_end") <= F.lit(last)))
-    missing_weeks = pending_periods(weeks, read_history(spark, weekly_path, WEEKLY_REPORT))
-    missing_months = pending_periods(months, read_history(spark, monthly_path, MONTHLY_REPORT))
-    added_weeks = write_weekly(reports.weekly_report(t, missing_weeks, rules), weekly_path)
-    added_months = write_monthly(reports.monthly_report(t, missing_months, as_of, rules), monthly_path)
-    return as_report_rows(added_weeks, added_months)
+    # The missing periods are fixed before anything is written.
+    missing_weeks = PeriodSet(pending_periods(weeks, read_history(spark, weekly_path, WEEKLY_REPORT)))
+    missing_months = PeriodSet(pending_periods(months, read_history(spark, monthly_path, MONTHLY_REPORT)))
+    write_weekly(reports.weekly_report(t, missing_weeks, rules), weekly_path)
+    write_monthly(reports.monthly_report(t, missing_months, as_of, rules), monthly_path)
+    return as_report_rows(stored_rows(spark, weekly_path, missing_weeks, WEEKLY_REPORT),
+                          stored_rows(spark, monthly_path, missing_months, MONTHLY_REPORT))
 
 
 def history_drift_check(t: Tables, weekly: DataFrame, monthly: DataFrame, as_of,

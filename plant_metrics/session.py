@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Histories hold one partition per period; list them on the driver rather
+    # than with a Spark job per read until there are thousands.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

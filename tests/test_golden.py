@@ -9,6 +9,7 @@ from conftest import make_tables
 from fixtures import GOLDEN
 from plant_metrics.operators.periods import periods_from_rows
 from plant_metrics.plans import reports
+from plant_metrics.schemas import WEIGHT_METRICS
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,13 @@ def test_other_hours_law(spark, plant):
     months = periods_from_rows(spark, [("2023-12-01", "2023-12-31"), ("2024-03-01", "2024-03-31")])
     for r in reports.monthly_report(plant, months, "2024-04-01 08:00:00").collect():
         assert r.other_hours + r.project_hours == r.total_hours
+
+
+def test_metric_matrix_pivots_back(spark, plant):
+    weeks = periods_from_rows(spark, [("2024-03-18", "2024-03-22"), ("2024-03-25", "2024-03-29")])
+    report = reports.weekly_report(plant, weeks)
+    matrix = reports.metric_matrix(report, WEIGHT_METRICS)
+    assert matrix.count() == 6
+    back = reports.pivot_matrix(matrix, WEIGHT_METRICS)
+    expected = report.select("period_start", *WEIGHT_METRICS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))

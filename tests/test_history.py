@@ -38,8 +38,8 @@ def test_upsert_replaces_only_its_period(spark, scratch):
     history.write_weekly(reports.weekly_report(t, weeks), path)
     # A stored row edited by hand in another period must survive a refresh of this one.
     edited = (history.read_history(spark, path).where(F.col("period_start") == dt.date(2024, 3, 18))
-              .withColumn("label", F.lit("kept")))
-    history.write_weekly(edited, path)
+              .withColumn("label", F.lit("kept")).collect())
+    history.write_weekly(spark.createDataFrame(edited, WEEKLY_REPORT), path)
     history.weekly_refresh(t, path, "2024-04-01 08:00:00")
     stored = {r.period_start: r.label for r in history.read_history(spark, path).collect()}
     assert stored == {dt.date(2024, 3, 18): "kept", dt.date(2024, 3, 25): "25/03/24 - 29/03/24"}
