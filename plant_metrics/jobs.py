@@ -280,6 +280,10 @@ def refresh_reports(spark: SparkSession, root: str, weekly_path: str | None = No
     return history.refresh_reports(load_tables(spark, root), runs, weekly_path, monthly_path)
 
 
+def weekly_report_as_run(spark: SparkSession, root: str) -> DataFrame:
+    return history.weekly_report_as_run(load_tables(spark, root), history_weeks(spark))
+
+
 def report_history_backfill(spark: SparkSession, root: str, weekly_path: str | None = None,
                             monthly_path: str | None = None) -> DataFrame:
     weekly_path, monthly_path = _history_paths(spark, weekly_path, monthly_path)

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plant_metrics.functions import calendar as cal
+from plant_metrics.operators import facts as fx
+from plant_metrics.operators.measures import instant_series, with_all_periods
 from plant_metrics.operators.periods import (
-    BROADCAST_CALENDAR_ROWS, PeriodSet, monthly_periods, weekly_periods,
+    BROADCAST_CALENDAR_ROWS, PeriodSet, as_period_set, assign_instants, monthly_periods, weekly_periods,
 )
 from plant_metrics.plans import reports
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
@@ -223,3 +225,29 @@ def run_dates_table(spark: SparkSession, first_run, last_run, hour: int = 8) ->
     return (weekly_periods(spark, first_run, last_run)
             .select((F.col("period_start").cast("timestamp_ntz")
                      + F.make_dt_interval(F.lit(0), F.lit(hour))).alias("run_at")))
+
+
+def weekly_report_as_run(t: Tables, periods, run_hour: int = 8,
+                         rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Weekly rows as the run after each week (its next Monday, ``run_hour``:00) computed them.
+
+    Movements recorded after that run are left out of the consumed weight, as
+    they were missing when the row was stored; demand, orders and shipments
+    carry no recording time and count as they are.  Comparing this with
+    :func:`plant_metrics.plans.reports.weekly_report` shows what late
+    recording changed in the stored weeks.
+    """
+    ps = as_period_set(periods)
+    run_time = (F.date_add("period_start", 7).cast("timestamp_ntz")
+                + F.make_dt_interval(F.lit(0), F.lit(run_hour)))
+    mov = fx.consumption_movements(t, rules, ps.instant_filter(F.col("moved_at")))
+    known = (assign_instants(mov.select("stock_item_id", "moved_at", "recorded_at", "qty"), ps, "moved_at")
+             .where(F.col("recorded_at") <= run_time))
+    facts = fx.consumed_facts(t, rules, by=["period_start"], movements=known)
+    consumed = (instant_series(facts, "moved_at", ["period_start"], "_w")
+                .groupBy("period_start").agg(F.sum("_w").cast(MEASURE).alias("consumed_weight")))
+    rows = with_all_periods(ps, [reports.released_weight_by_period(t, ps, rules), consumed,
+                                 reports.shipped_weight_by_period(t, ps, rules)], WEIGHT_METRICS)
+    return rows.select("period_start", "period_end",
+                       cal.week_label(F.col("period_start"), F.col("period_end"), rules).alias("label"),
+                       *WEIGHT_METRICS)
