@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import make_tables, normalized
+from conftest import D, make_tables, normalized
 from fixtures import GOLDEN
 from plant_metrics.plans import history, reports
 from plant_metrics.operators.periods import periods_from_rows
@@ -88,3 +88,16 @@ def test_drift_check_finds_late_rows(spark, scratch):
     # Every movement and time entry of the fixture was recorded on 1 April, after the cut.
     assert [(r.kind, r.metric, str(r.stored), str(r.recomputed)) for r in drift] == [
         ("week", "consumed_weight", "0.00", "8.63")]
+
+
+def test_weekly_report_as_run_leaves_out_late_movements(spark):
+    rows = dict(GOLDEN)
+    # One more made-up movement for the week, recorded a day after the Monday run.
+    rows["stock_movement"] = GOLDEN["stock_movement"] + [
+        (11, 21, 1, "REP", 590, dt.datetime(2024, 3, 26), dt.datetime(2024, 4, 2, 9, 0), D("5"))]
+    t = make_tables(spark, rows)
+    week = periods_from_rows(spark, [("2024-03-25", "2024-03-29")])
+    as_run = history.weekly_report_as_run(t, week).first()
+    now = reports.weekly_report(t, week).first()
+    assert (str(as_run.consumed_weight), str(now.consumed_weight)) == ("8.63", "13.63")
+    assert as_run.released_weight == now.released_weight and as_run.label == now.label
