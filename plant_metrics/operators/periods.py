@@ -93,11 +93,14 @@ class PeriodSet:
     """
 
     def __init__(self, periods: DataFrame):
-        periods = normalize_periods(periods)
-        spark = periods.sparkSession
-        head = periods.take(BROADCAST_CALENDAR_ROWS + 1)
+        typed = periods.select(F.col("period_start").cast("date").alias("period_start"),
+                               F.col("period_end").cast("date").alias("period_end"))
+        spark = typed.sparkSession
+        head = typed.take(BROADCAST_CALENDAR_ROWS + 1)
         if len(head) <= BROADCAST_CALENDAR_ROWS:
-            rows = [(r["period_start"], r["period_end"]) for r in head]
+            # One row per period start, the first given winning.
+            rows = list({r["period_start"]: (r["period_start"], r["period_end"]) for r in reversed(head)}.values())
+            rows.sort(key=lambda r: (r[0] is None, r[0]))
             known = [(a, b) for a, b in rows if a is not None and b is not None]
             self.count: int = len(rows)
             self.lo: dt.date | None = min((a for a, _ in known), default=None)
@@ -105,6 +108,7 @@ class PeriodSet:
             self.days: int = sum(abs((b - a).days) + 1 for a, b in known)
             self.periods = spark.createDataFrame(rows, PERIOD_SCHEMA)
         else:
+            periods = normalize_periods(typed)
             row = periods.agg(
                 F.min("period_start").alias("lo"),
                 F.max("period_end").alias("hi"),

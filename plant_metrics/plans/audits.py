@@ -37,12 +37,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def release_fanout_audit(t: Tables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per released order: step pairs, matched demand rows, combinations, and both quantities."""
     stock = fx.release_stock_rows(t, rules)
-    demand = (fx.qualifying_demand(t, rules).join(stock, "company_item_id")
+    # Demand is summed per (order, company item) before it meets the item key,
+    # which a common raw material can dominate.
+    per_item = (fx.qualifying_demand(t, rules)
+                .groupBy("order_id", "company_item_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("qty")))
+    demand = (per_item.join(stock, "company_item_id")
               .groupBy("order_id")
-              .agg(F.count(F.lit(1)).alias("demand_rows"),
+              .agg(F.sum("n").alias("demand_rows"),
                    F.sum("qty").alias("demand_qty"),
                    F.sum(F.col("qty") * F.col("stock_rows").cast(fx.COUNT)).alias("stock_qty"),
-                   F.sum("stock_rows").alias("stock_combinations")))
+                   F.sum(F.col("n") * F.col("stock_rows")).alias("stock_combinations")))
     orders = (fx.released_orders(t).groupBy("order_id")
               .agg(F.count(F.lit(1)).alias("order_rows")))
     pairs = fx.release_step_pairs(t, rules)
