@@ -11,6 +11,7 @@ reports are read back from the history for exactly those periods.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,9 @@ def write_monthly(rows: DataFrame, path: str) -> None:
 def stored_rows(spark: SparkSession, path: str, periods: PeriodSet, schema=WEEKLY_REPORT) -> DataFrame:
     """The stored rows of the given periods."""
     keys = periods.periods.select("period_start")
-    return read_history(spark, path, schema).join(F.broadcast(keys), "period_start", "left_semi") \
-        if periods.count <= BROADCAST_CALENDAR_ROWS else \
-        read_history(spark, path, schema).join(keys, "period_start", "left_semi")
+    if periods.count <= BROADCAST_CALENDAR_ROWS:
+        keys = F.broadcast(keys)
+    return read_history(spark, path, schema).join(keys, "period_start", "left_semi")
 
 
 def pending_periods(periods: DataFrame, stored: DataFrame) -> DataFrame:

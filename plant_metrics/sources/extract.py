@@ -7,7 +7,6 @@ extract never appends a second copy.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,6 +38,3 @@ def source_extract(t: Tables, out_root: str, tables=SOURCE_TABLES) -> DataFrame:
                       .select(F.lit(name).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, counts)
 
-
-def extract_root(base: str) -> str:
-    return os.path.join(base, "extracts")
