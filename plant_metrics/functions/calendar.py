@@ -6,6 +6,8 @@ dates resolves its periods in one projection instead of a loop over dates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,3 +73,20 @@ def label_bounds(label: Column, rules: ReportRules = DEFAULT_RULES) -> tuple[Col
     """Both dates of a week label."""
     parts = F.split(label, rules.label_separator, 2)
     return parse_label_date(parts.getItem(0)), parse_label_date(parts.getItem(1))
+
+
+def parse_day_first(text: Column) -> Column:
+    """Day-first date text with a four- or two-digit year (``25/05/1998`` or ``25/05/98``).
+
+    Two-digit years are read as 2000-2099.
+    """
+    clean = F.trim(text)
+    return F.coalesce(F.try_to_date(clean, "dd/MM/yyyy"), F.try_to_date(clean, "dd/MM/yy"))
+
+
+def report_time(as_of=None):
+    """The report time as a literal, resolved once: the caller's value or the local time now."""
+    value = dt.datetime.now().replace(microsecond=0) if as_of is None else as_of
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    return F.lit(value).cast("timestamp_ntz")

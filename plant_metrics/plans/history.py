@@ -70,6 +70,26 @@ def stored_rows(spark: SparkSession, path: str, periods: PeriodSet, schema=WEEKL
     return read_history(spark, path, schema).join(keys, "period_start", "left_semi")
 
 
+def export_csv(rows: DataFrame, path: str) -> None:
+    """A history (or any report) as one CSV file with a header, for spreadsheet users.
+
+    Rows are sorted by period; the whole history is small (one row per period),
+    so it is gathered into a single file.
+    """
+    (rows.orderBy("period_start").coalesce(1)
+     .write.mode("overwrite").option("header", True).csv(path))
+
+
+def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Report rows with the labels people keep for periods (``period_start, label``).
+
+    Labels live in their own table so that writing a period's measures never
+    overwrites what a person typed; periods without a label get null.
+    """
+    kept = labels.select("period_start", F.col("label").alias("kept_label"))
+    return rows.join(kept, "period_start", "left")
+
+
 def pending_periods(periods: DataFrame, stored: DataFrame) -> DataFrame:
     """Periods that have no stored row yet."""
     return periods.join(stored.select("period_start"), "period_start", "left_anti")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plant_metrics.functions.calendar import week_label
+from plant_metrics.functions.calendar import report_time, week_label
 from plant_metrics.functions.numeric import zero_if_null
 from plant_metrics.operators import facts as fx
 from plant_metrics.operators.measures import (
@@ -25,7 +25,7 @@ from plant_metrics.sources.parquet import Tables
 
 
 def _ts(value):
-    return F.lit(value).cast("timestamp_ntz")
+    return report_time(value)
 
 
 # --------------------------------------------------------------------------
@@ -87,19 +87,19 @@ def total_hours_by_period(t: Tables, periods: PeriodSet, as_of) -> DataFrame:
     return hours_per_period(minutes, periods, "total_hours")
 
 
-def project_hours(t: Tables, periods, as_of, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def project_hours(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Hours on orders linked to the project employee, in each period's month up to ``as_of``."""
     ps = as_period_set(periods)
     return _one_measure(ps, project_hours_by_period(t, ps, _ts(as_of), rules), "project_hours")
 
 
-def total_hours(t: Tables, periods, as_of) -> DataFrame:
+def total_hours(t: Tables, periods, as_of=None) -> DataFrame:
     """All hours logged in each period's month up to ``as_of``."""
     ps = as_period_set(periods)
     return _one_measure(ps, total_hours_by_period(t, ps, _ts(as_of)), "total_hours")
 
 
-def other_hours(t: Tables, periods, as_of, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def other_hours(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Total minus project hours per period, each rounded first; may be negative."""
     ps = as_period_set(periods)
     as_of = _ts(as_of)
@@ -125,7 +125,7 @@ def weekly_report(t: Tables, periods, rules: ReportRules = DEFAULT_RULES) -> Dat
                        *WEIGHT_METRICS)
 
 
-def monthly_report(t: Tables, periods, as_of, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def monthly_report(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The three weights and other, project and total hours for each period (normally a month)."""
     ps = as_period_set(periods)
     as_of = _ts(as_of)
@@ -158,7 +158,7 @@ def weekly_metric_matrix(t: Tables, periods, rules: ReportRules = DEFAULT_RULES)
                          ("period_start", "label"))
 
 
-def monthly_metric_matrix(t: Tables, periods, as_of, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def monthly_metric_matrix(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Monthly measures laid out as metric-by-period rows."""
     return metric_matrix(monthly_report(t, periods, as_of, rules), MONTHLY_METRICS)
 

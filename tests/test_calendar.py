@@ -50,3 +50,9 @@ def test_labels_round_trip(spark):
 def test_label_parses_two_digit_years_as_2000s(spark):
     row = spark.range(1).select(cal.parse_label_date(F.lit("25/05/98")).alias("d")).first()
     assert row.d == dt.date(2098, 5, 25)
+
+
+def test_day_first_text_with_either_year(spark):
+    df = spark.createDataFrame([("25/05/1998",), ("25/05/98",), (" 01/02/24 ",), ("bad",)], "s string")
+    got = [r.d for r in df.select(cal.parse_day_first(F.col("s")).alias("d")).collect()]
+    assert got == [dt.date(1998, 5, 25), dt.date(2098, 5, 25), dt.date(2024, 2, 1), None]

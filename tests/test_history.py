@@ -101,3 +101,15 @@ def test_weekly_report_as_run_leaves_out_late_movements(spark):
     now = reports.weekly_report(t, week).first()
     assert (str(as_run.consumed_weight), str(now.consumed_weight)) == ("8.63", "13.63")
     assert as_run.released_weight == now.released_weight and as_run.label == now.label
+
+
+def test_csv_export_and_kept_labels(spark, scratch):
+    t = make_tables(spark, GOLDEN)
+    path = f"{scratch}/weekly"
+    stored = history.weekly_refresh(t, path, "2024-04-01 08:00:00")
+    history.export_csv(stored, f"{scratch}/weekly_csv")
+    back = spark.read.option("header", True).csv(f"{scratch}/weekly_csv").collect()
+    assert [(r.period_start, r.label, r.released_weight) for r in back] == [
+        ("2024-03-25", "25/03/24 - 29/03/24", "25.02")]
+    labels = spark.createDataFrame([(dt.date(2024, 3, 25), "Easter week")], "period_start date, label string")
+    assert history.with_labels(stored, labels).first().kept_label == "Easter week"
