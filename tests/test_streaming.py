@@ -85,3 +85,30 @@ def test_late_rows_revise_their_instant(spark, data_dir, scratch):
     batch = normalized(reports.consumed_weight_daily(t).collect())
     assert final == batch
     assert partial != batch
+
+
+def test_weekly_report_stream_restart_equals_batch(spark, data_dir, scratch):
+    from plant_metrics.operators.periods import weekly_periods
+    from plant_metrics.plans import history
+
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    first, second = t.stock_movement.randomSplit([1.0, 1.0], seed=3)
+    _land(first, landing, "stock_movement-0.parquet")
+    _land(t.material_demand, landing, "material_demand-0.parquet")
+    _land(t.shipment_line, landing, "shipment_line-0.parquet")
+    weeks = weekly_periods(spark, "2024-01-01", "2024-12-30")
+
+    def run():
+        streams = [ingest.source_stream(spark, landing, name, f"{name}-*.parquet")
+                   for name in ("stock_movement", "material_demand", "shipment_line")]
+        return aggregates.run_weekly_report_stream(t, *streams, weeks, f"{scratch}/totals",
+                                                   f"{scratch}/weekly", f"{scratch}/ck")
+
+    run().awaitTermination()
+    _land(second, landing, "stock_movement-1.parquet")
+    run().awaitTermination()  # restarted from the checkpoint with the rest of the movements
+    got = normalized(history.read_history(spark, f"{scratch}/weekly").collect())
+    assert got == normalized(reports.weekly_report(t, weeks).collect())
+    assert len(got) == 53
