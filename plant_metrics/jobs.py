@@ -188,6 +188,10 @@ def project_hours_by_employee(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.project_hours_by_employee(load_tables(spark, root))
 
 
+def project_hours_by_project_code(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.project_hours_by_project_code(load_tables(spark, root))
+
+
 def hours_by_work_center(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.hours_by_work_center(load_tables(spark, root))
 

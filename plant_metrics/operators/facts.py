@@ -226,17 +226,20 @@ def entries_until(t: Tables, as_of=None, instant_filter: Column | None = None,
     return te
 
 
+LINK_COLUMNS = ("employee_id", "project_code")
+
+
 def project_links(t: Tables, rules: ReportRules | None = DEFAULT_RULES,
-                  by_employee: bool = False) -> DataFrame:
+                  by: Sequence[str] = ()) -> DataFrame:
     """Project links per order that exists, times its order rows.
 
-    With ``rules`` None every employee's links count (``by_employee`` then
-    keeps them apart); otherwise only the project employee's.
+    With ``rules`` None every employee's links count; otherwise only the
+    project employee's.  ``by`` (employee_id, project_code) keeps links apart.
     """
     links = t.order_project
     if rules is not None:
         links = links.where(F.col("employee_id") == F.lit(rules.project_employee))
-    keys = ["order_id"] + (["employee_id"] if by_employee else [])
+    keys = ["order_id"] + [c for c in by if c in LINK_COLUMNS]
     links = links.groupBy(*keys).agg(F.count(F.lit(1)).alias("links"))
     orders = t.production_order.groupBy("order_id").agg(F.count(F.lit(1)).alias("order_rows"))
     return links.join(orders, "order_id").select(
@@ -246,7 +249,7 @@ def project_links(t: Tables, rules: ReportRules | None = DEFAULT_RULES,
 def project_minutes(t: Tables, rules: ReportRules | None = DEFAULT_RULES, as_of=None,
                     instant_filter: Column | None = None, by: Sequence[str] = (),
                     entries: DataFrame | None = None) -> DataFrame:
-    """Project minutes per calendar month of ``logged_at`` (``by``: order_id, employee_id).
+    """Project minutes per calendar month of ``logged_at`` (``by``: order_id, employee_id, project_code).
 
     Entries are summed per (step, month) first: a few steps carry many
     entries, and that collapses them before the join to routing steps.
@@ -262,8 +265,8 @@ def project_minutes(t: Tables, rules: ReportRules | None = DEFAULT_RULES, as_of=
                  .groupBy("order_id", "month_start")
                  .agg(F.sum(_scaled(F.col("value"), "step_rows")).alias("value"),
                       F.sum(_rows("rows", "step_rows")).alias("rows")))
-    links = project_links(t, rules, "employee_id" in by)
-    keep = [c for c in by if c in ("order_id", "employee_id")]
+    links = project_links(t, rules, by)
+    keep = [c for c in by if c == "order_id" or c in LINK_COLUMNS]
     return (per_order.join(links, "order_id")
             .groupBy("month_start", *keep)
             .agg(F.sum(_scaled(F.col("value"), "links")).alias("value"),

@@ -84,6 +84,15 @@ def project_hours_by_employee(t: Tables) -> DataFrame:
     return monthly_hours(fx.project_minutes(t, None, by=["employee_id"]), ["employee_id"])
 
 
+def project_hours_by_project_code(t: Tables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Monthly project hours of the project employee split by the links' project code.
+
+    An order linked twice under two codes counts under each; the codes of a
+    month add up to that month's project hours (before rounding per code).
+    """
+    return monthly_hours(fx.project_minutes(t, rules, by=["project_code"]), ["project_code"])
+
+
 def hours_by_work_center(t: Tables) -> DataFrame:
     """Monthly hours per work centre of the booked routing step (null centre kept as a group)."""
     per_step = (t.time_entry.where(F.col("step_id").isNotNull())

@@ -8,7 +8,7 @@ import pytest
 from conftest import make_tables
 from fixtures import GOLDEN
 from plant_metrics.operators.periods import periods_from_rows
-from plant_metrics.plans import reports
+from plant_metrics.plans import breakdowns, reports
 from plant_metrics.schemas import WEIGHT_METRICS
 
 
@@ -78,3 +78,16 @@ def test_metric_matrix_pivots_back(spark, plant):
     back = reports.pivot_matrix(matrix, WEIGHT_METRICS)
     expected = report.select("period_start", *WEIGHT_METRICS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_project_codes_add_up_to_project_minutes(spark, plant):
+    from pyspark.sql import functions as F
+    from plant_metrics.operators import facts as fx
+
+    by_code = (fx.project_minutes(plant, by=["project_code"])
+               .groupBy("month_start").agg(F.sum("value").alias("value")))
+    whole = fx.project_minutes(plant).select("month_start", "value")
+    assert sorted(map(tuple, by_code.collect())) == sorted(map(tuple, whole.collect()))
+    codes = {(r.month_start.isoformat(), r.project_code): str(r.hours)
+             for r in breakdowns.project_hours_by_project_code(plant).collect()}
+    assert codes[("2023-12-01", "P3")] == "4.00"
