@@ -113,8 +113,8 @@ def write_changes(changes: DataFrame, result_path: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(batch_folder(result_path, batch_id)))
 
 
-def current_totals(spark: SparkSession, result_path: str) -> DataFrame:
-    """The latest total of every key in a keyed result table."""
+def current_totals(spark: SparkSession, result_path: str, instant_filter=None) -> DataFrame:
+    """The latest total of every key in a keyed result table (optionally of some instants)."""
     try:
         log = spark.read.schema(
             "metric string, instant timestamp_ntz, total decimal(38,8), rows bigint, batch_id bigint"
@@ -124,6 +124,8 @@ def current_totals(spark: SparkSession, result_path: str) -> DataFrame:
             raise
         return spark.createDataFrame(
             [], "metric string, instant timestamp_ntz, total decimal(38,8), rows bigint")
+    if instant_filter is not None:
+        log = log.where(instant_filter)
     latest = F.max_by(F.struct("total", "rows"), "batch_id")
     return (log.groupBy(*KEYS).agg(latest.alias("_last"))
             .select(*KEYS, F.col("_last.total").alias("total"), F.col("_last.rows").alias("rows")))
@@ -162,14 +164,18 @@ def monthly_from_totals(totals: DataFrame) -> DataFrame:
 
 def weekly_rows_for(spark: SparkSession, result_path: str, periods: PeriodSet,
                     affected: DataFrame | None = None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Weekly report rows from the current per-instant totals (only ``affected`` periods if given)."""
-    totals = current_totals(spark, result_path).select("metric", "instant", round2(F.col("total")).alias("w"))
-    per = assign_instants(totals, periods, "instant")
-    target = periods.periods if affected is None else periods.periods.join(affected, "period_start", "left_semi")
-    if affected is not None:
-        per = per.join(affected, "period_start", "left_semi")
+    """Weekly report rows from the current per-instant totals (only ``affected`` periods if given).
+
+    With ``affected`` the totals are read only over those weeks' instant
+    range, so batch files of other weeks are skipped by their statistics.
+    """
+    target = periods if affected is None else PeriodSet(
+        periods.periods.join(F.broadcast(affected), "period_start", "left_semi"))
+    totals = (current_totals(spark, result_path, target.instant_filter(F.col("instant")))
+              .select("metric", "instant", round2(F.col("total")).alias("w")))
+    per = assign_instants(totals, target, "instant")
     wide = (per.groupBy("period_start").pivot("metric", list(WEIGHT_METRICS)).agg(F.sum("w")))
-    rows = target.join(wide, "period_start", "left")
+    rows = target.periods.join(wide, "period_start", "left")
     return rows.select("period_start", "period_end",
                        week_label(F.col("period_start"), F.col("period_end"), rules).alias("label"),
                        *[zero_if_null(F.col(m)).cast(MEASURE).alias(m) for m in WEIGHT_METRICS])
