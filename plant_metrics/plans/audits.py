@@ -19,7 +19,7 @@ from plant_metrics.functions.calendar import midnight, month_start
 from plant_metrics.functions.numeric import minutes_to_hours, round2, zero_if_null
 from plant_metrics.operators import facts as fx
 from plant_metrics.operators.measures import instant_series, with_all_periods
-from plant_metrics.operators.periods import as_period_set, assign_instants
+from plant_metrics.operators.periods import BROADCAST_CALENDAR_ROWS, as_period_set, assign_instants
 from plant_metrics.plans import reports
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
 from plant_metrics.schemas import MEASURE, SOURCE_SCHEMAS, SOURCE_TABLES, WEIGHT_METRICS, first_column
@@ -125,6 +125,10 @@ def week_month_reconciliation(t: Tables, weeks, months, rules: ReportRules = DEF
                          ws.alias("weekly_sum"), (F.col("monthly") - ws).cast(MEASURE).alias("difference"))
 
 
+INSTANT_COLUMNS = {"released_weight": "released_at", "consumed_weight": "moved_at",
+                   "shipped_weight": "closed_at"}
+
+
 def _instant_values(t: Tables, metric: str, rules: ReportRules, instant_filter=None) -> tuple[DataFrame, str]:
     if metric == "released_weight":
         return instant_series(fx.released_facts(t, rules, instant_filter), "released_at", name="w"), "released_at"
@@ -136,11 +140,18 @@ def _instant_values(t: Tables, metric: str, rules: ReportRules, instant_filter=N
 def end_bound_cutoff_audit(t: Tables, periods, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per week and metric: weight on the last day after 00:00 (left out) and the reported value."""
     ps = as_period_set(periods)
-    ends = F.broadcast(ps.periods.select("period_start", "period_end")) if ps.count <= 200_000 \
-        else ps.periods.select("period_start", "period_end")
+    ends = ps.periods.select("period_start", "period_end")
+    if ps.count <= BROADCAST_CALENDAR_ROWS:
+        ends = F.broadcast(ends)
     excluded = []
     for metric in WEIGHT_METRICS:
-        values, instant = _instant_values(t, metric, rules)
+        instant = INSTANT_COLUMNS[metric]
+        # Only instants up to the day after the last period end can be left out.
+        within = ps.instant_filter(F.col(instant)) | (
+            (F.col(instant) > F.lit(ps.hi).cast("timestamp_ntz"))
+            & (F.col(instant) < F.lit(ps.hi).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
+        ) if ps.hi is not None else F.lit(False)
+        values, instant = _instant_values(t, metric, rules, within)
         late = (values.join(ends, F.to_date(F.col(instant)) == F.col("period_end"))
                 .where(F.col(instant) > midnight(F.col("period_end")))
                 .groupBy("period_start").agg(F.sum("w").alias("excluded"))
