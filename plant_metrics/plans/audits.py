@@ -251,8 +251,10 @@ def duplicate_rows_by_table(t: Tables, tables=SOURCE_TABLES) -> DataFrame:
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         counts = groups.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         key = first_column(name)
-        repeated_keys = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                         .where(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("repeated_keys")))
+        # Keys are counted from the distinct rows and their multiplicities, so
+        # the table is scanned and shuffled once.
+        repeated_keys = (groups.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_n").alias("_k"))
+                         .where(F.col("_k") > 1).agg(F.count(F.lit(1)).alias("repeated_keys")))
         none = F.lit(None).cast("bigint")
         both = (counts.select("rows", "distinct_rows", none.alias("repeated_keys"))
                 .unionByName(repeated_keys.select(none.alias("rows"), none.alias("distinct_rows"),
