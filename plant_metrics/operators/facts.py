@@ -246,19 +246,30 @@ def project_links(t: Tables, rules: ReportRules | None = DEFAULT_RULES,
         *keys, (F.col("links") * F.col("order_rows")).alias("links"))
 
 
+def minutes_per_step(t: Tables, as_of=None, instant_filter: Column | None = None,
+                     entries: DataFrame | None = None) -> DataFrame:
+    """Logged minutes per (step, calendar month of ``logged_at``); entries without a step form one group.
+
+    A few steps carry many entries; summing here collapses them before any
+    join, and both the project and the total hours can be read from it.
+    """
+    te = entries_until(t, as_of, instant_filter, entries)
+    return (te.groupBy("step_id", month_start(F.col("logged_at")).alias("month_start"))
+            .agg(F.sum("minutes").alias("value"), F.count(F.lit(1)).alias("rows")))
+
+
 def project_minutes(t: Tables, rules: ReportRules | None = DEFAULT_RULES, as_of=None,
                     instant_filter: Column | None = None, by: Sequence[str] = (),
-                    entries: DataFrame | None = None) -> DataFrame:
+                    entries: DataFrame | None = None, per_step: DataFrame | None = None) -> DataFrame:
     """Project minutes per calendar month of ``logged_at`` (``by``: order_id, employee_id, project_code).
 
-    Entries are summed per (step, month) first: a few steps carry many
-    entries, and that collapses them before the join to routing steps.
+    ``per_step`` (from :func:`minutes_per_step`) may be shared with the total
+    hours of the same report.
     """
     by = list(by)
-    te = entries_until(t, as_of, instant_filter, entries)
-    per_step = (te.where(F.col("step_id").isNotNull())
-                .groupBy("step_id", month_start(F.col("logged_at")).alias("month_start"))
-                .agg(F.sum("minutes").alias("value"), F.count(F.lit(1)).alias("rows")))
+    if per_step is None:
+        per_step = minutes_per_step(t, as_of, instant_filter, entries)
+    per_step = per_step.where(F.col("step_id").isNotNull())
     steps = (t.routing_step.where(F.col("order_id").isNotNull())
              .groupBy("step_id", "order_id").agg(F.count(F.lit(1)).alias("step_rows")))
     per_order = (per_step.join(steps, "step_id")
@@ -274,8 +285,11 @@ def project_minutes(t: Tables, rules: ReportRules | None = DEFAULT_RULES, as_of=
 
 
 def total_minutes(t: Tables, as_of=None, instant_filter: Column | None = None,
-                  entries: DataFrame | None = None) -> DataFrame:
+                  entries: DataFrame | None = None, per_step: DataFrame | None = None) -> DataFrame:
     """All logged minutes per calendar month of ``logged_at``, no join."""
+    if per_step is not None:
+        return (per_step.groupBy("month_start")
+                .agg(F.sum("value").alias("value"), F.sum("rows").alias("rows")))
     te = entries_until(t, as_of, instant_filter, entries)
     return (te.groupBy(month_start(F.col("logged_at")).alias("month_start"))
             .agg(F.sum("minutes").alias("value"), F.count(F.lit(1)).alias("rows")))
