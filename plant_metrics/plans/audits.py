@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plant_metrics.functions.calendar import midnight, month_start
 from plant_metrics.functions.numeric import minutes_to_hours, round2, zero_if_null
 from plant_metrics.operators import facts as fx
-from plant_metrics.operators.measures import instant_series, with_all_periods
+from plant_metrics.operators.measures import instant_series, weight_per_period, with_all_periods
 from plant_metrics.operators.periods import BROADCAST_CALENDAR_ROWS, as_period_set, assign_instants
 from plant_metrics.plans import reports
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
@@ -102,22 +102,36 @@ def negative_other_hours_months(t: Tables, periods, as_of,
 # Period boundaries
 # --------------------------------------------------------------------------
 
-def _weekly_long(t: Tables, ps, rules: ReportRules) -> DataFrame:
-    report = reports.weekly_report(t, ps, rules)
-    return reports.metric_matrix(report, WEIGHT_METRICS)
+INSTANT_COLUMNS = {"released_weight": "released_at", "consumed_weight": "moved_at",
+                   "shipped_weight": "closed_at"}
+
+
+def _metric_facts(t: Tables, metric: str, rules: ReportRules, instant_filter=None) -> DataFrame:
+    """A weight's qualifying facts per instant, unrounded (see :mod:`plant_metrics.operators.facts`)."""
+    if metric == "released_weight":
+        return fx.released_facts(t, rules, instant_filter)
+    if metric == "consumed_weight":
+        return fx.consumed_facts(t, rules, instant_filter)
+    return fx.shipped_facts(t, rules, instant_filter)
 
 
 def week_month_reconciliation(t: Tables, weeks, months, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Each month's weights against the sum of the weekly rows starting in that month."""
-    weekly = (_weekly_long(t, as_period_set(weeks), rules)
+    """Each month's weights against the sum of the weekly rows starting in that month.
+
+    Each weight's facts are computed once, over both calendars' bounds, and
+    then assigned to the weeks and to the months.
+    """
+    wps, mps = as_period_set(weeks), as_period_set(months)
+    weekly_parts, monthly_parts = [], []
+    for metric in WEIGHT_METRICS:
+        instant = F.col(INSTANT_COLUMNS[metric])
+        facts = _metric_facts(t, metric, rules, wps.instant_filter(instant) | mps.instant_filter(instant))
+        weekly_parts.append(weight_per_period(facts, wps, INSTANT_COLUMNS[metric], metric))
+        monthly_parts.append(weight_per_period(facts, mps, INSTANT_COLUMNS[metric], metric))
+    weekly = (reports.metric_matrix(with_all_periods(wps, weekly_parts, WEIGHT_METRICS), WEIGHT_METRICS)
               .groupBy(month_start(F.col("period_start")).alias("month_start"), "metric")
               .agg(F.sum("value").alias("weekly_sum")))
-    mps = as_period_set(months)
-    monthly_rows = with_all_periods(
-        mps, [reports.released_weight_by_period(t, mps, rules),
-              reports.consumed_weight_by_period(t, mps, rules),
-              reports.shipped_weight_by_period(t, mps, rules)], WEIGHT_METRICS)
-    monthly = (reports.metric_matrix(monthly_rows, WEIGHT_METRICS)
+    monthly = (reports.metric_matrix(with_all_periods(mps, monthly_parts, WEIGHT_METRICS), WEIGHT_METRICS)
                .select(F.col("period_start").alias("month_start"), "metric",
                        F.col("value").alias("monthly")))
     joined = monthly.join(weekly, ["month_start", "metric"], "left")
@@ -126,39 +140,34 @@ def week_month_reconciliation(t: Tables, weeks, months, rules: ReportRules = DEF
                          ws.alias("weekly_sum"), (F.col("monthly") - ws).cast(MEASURE).alias("difference"))
 
 
-INSTANT_COLUMNS = {"released_weight": "released_at", "consumed_weight": "moved_at",
-                   "shipped_weight": "closed_at"}
-
-
-def _instant_values(t: Tables, metric: str, rules: ReportRules, instant_filter=None) -> tuple[DataFrame, str]:
-    if metric == "released_weight":
-        return instant_series(fx.released_facts(t, rules, instant_filter), "released_at", name="w"), "released_at"
-    if metric == "consumed_weight":
-        return instant_series(fx.consumed_facts(t, rules, instant_filter), "moved_at", name="w"), "moved_at"
-    return instant_series(fx.shipped_facts(t, rules, instant_filter), "closed_at", name="w"), "closed_at"
-
-
 def end_bound_cutoff_audit(t: Tables, periods, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Per week and metric: weight on the last day after 00:00 (left out) and the reported value."""
+    """Per week and metric: weight on the last day after 00:00 (left out) and the reported value.
+
+    Both come from the same per-instant values, read once up to the day after
+    the last period end.
+    """
     ps = as_period_set(periods)
     ends = ps.periods.select("period_start", "period_end")
     if ps.count <= BROADCAST_CALENDAR_ROWS:
         ends = F.broadcast(ends)
-    excluded = []
+    reported_parts, excluded = [], []
     for metric in WEIGHT_METRICS:
         instant = INSTANT_COLUMNS[metric]
-        # Only instants up to the day after the last period end can be left out.
-        within = ps.instant_filter(F.col(instant)) | (
-            (F.col(instant) > F.lit(ps.hi).cast("timestamp_ntz"))
-            & (F.col(instant) < F.lit(ps.hi).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
+        col = F.col(instant)
+        within = (ps.instant_filter(col) | (
+            (col > F.lit(ps.hi).cast("timestamp_ntz"))
+            & (col < F.lit(ps.hi).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")))
         ) if ps.hi is not None else F.lit(False)
-        values, instant = _instant_values(t, metric, rules, within)
-        late = (values.join(ends, F.to_date(F.col(instant)) == F.col("period_end"))
-                .where(F.col(instant) > midnight(F.col("period_end")))
+        facts = _metric_facts(t, metric, rules, within)
+        reported_parts.append(weight_per_period(facts, ps, instant, metric))
+        late = (instant_series(facts, instant, name="w")
+                .join(ends, F.to_date(col) == F.col("period_end"))
+                .where(col > midnight(F.col("period_end")))
                 .groupBy("period_start").agg(F.sum("w").alias("excluded"))
                 .withColumn("metric", F.lit(metric)))
         excluded.append(late)
-    reported = _weekly_long(t, ps, rules).withColumnRenamed("value", "reported")
+    reported = (reports.metric_matrix(with_all_periods(ps, reported_parts, WEIGHT_METRICS), WEIGHT_METRICS)
+                .withColumnRenamed("value", "reported"))
     return (reported.join(_union(excluded), ["period_start", "metric"], "left")
             .select("period_start", "metric", zero_if_null(F.col("excluded")).alias("excluded"),
                     F.col("reported").cast(MEASURE).alias("reported")))
