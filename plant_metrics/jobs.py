@@ -258,6 +258,11 @@ def released_demand_drop_reasons(spark: SparkSession, root: str) -> DataFrame:
 # Histories
 # --------------------------------------------------------------------------
 
+def _history_path(spark: SparkSession, path: str | None, kind: str) -> str:
+    """The given history location, or a new one under the checkpoint root."""
+    return path or f"{fresh_folder(spark, 'histories')}/{kind}"
+
+
 def _history_paths(spark: SparkSession, weekly_path: str | None, monthly_path: str | None):
     if weekly_path and monthly_path:
         return weekly_path, monthly_path
@@ -267,14 +272,14 @@ def _history_paths(spark: SparkSession, weekly_path: str | None, monthly_path: s
 
 def weekly_report_refresh(spark: SparkSession, root: str, weekly_path: str | None = None,
                           as_of=REPORT_AS_OF) -> DataFrame:
-    weekly_path, _ = _history_paths(spark, weekly_path, "-")
-    return history.weekly_refresh(load_tables(spark, root), weekly_path, as_of)
+    return history.weekly_refresh(load_tables(spark, root), _history_path(spark, weekly_path, "weekly"),
+                                  as_of)
 
 
 def monthly_report_refresh(spark: SparkSession, root: str, monthly_path: str | None = None,
                            as_of=REPORT_AS_OF) -> DataFrame:
-    _, monthly_path = _history_paths(spark, "-", monthly_path)
-    return history.monthly_refresh(load_tables(spark, root), monthly_path, as_of)
+    return history.monthly_refresh(load_tables(spark, root), _history_path(spark, monthly_path, "monthly"),
+                                   as_of)
 
 
 def refresh_reports(spark: SparkSession, root: str, weekly_path: str | None = None,
