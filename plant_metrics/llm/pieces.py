@@ -124,6 +124,7 @@ class UnigramEncoder:
         width = np.zeros(total + 1, np.int64)
         width[lead] = after - lead
         single[start[end - start == width[start]]] = True
+        single[first[1:] - 1] = True  # nothing passes from a word to the next
         alone = ~single[lead]
         start, end = np.concatenate([start, lead[alone]]), np.concatenate([end, after[alone]])
         piece = np.concatenate([piece, np.full(alone.sum(), -1, piece.dtype)])

@@ -24,16 +24,20 @@ _PLACE = np.uint64((1 << 21) - 1)  # low bits that hold a place in such a block
 LATER, OPEN, FIRST_ROW, LAST_ROW = 0, 1, 2, 3
 
 
-def anchored_runs(data: np.ndarray, anchor: int, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Runs of passage starts with one anchor: (anchor hash, hash of the run's bytes, first start, number).
+def anchored_runs(stretches: list[bytes], anchor: int, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Runs of passage starts with one anchor: (anchor hash, hash of the run's bytes, stretch, first start, number).
 
     The anchor of a start is the least hash among the ``anchor``-byte stretches
     of its passage, the leftmost one of equals. It depends on the passage alone, so
-    equal passages have equal anchors in every document.
+    equal passages have equal anchors in every document. All stretches are handled
+    as one buffer; starts whose passage would cross into the next are left out.
     """
-    if len(data) < length:
-        return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    hashes = StretchHashes(data)
+    sizes = np.array([len(s) for s in stretches])
+    number = np.maximum(sizes - length + 1, 0)
+    starts = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(number) + number, number) + np.arange(number.sum())
+    if not len(starts):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3))
+    hashes = StretchHashes(np.frombuffer(b"".join(stretches), np.uint8))
     each = hashes.all_of_length(anchor)
     least = (each & ~_PLACE) | np.arange(len(each), dtype=np.uint64)
     width, covered = length - anchor + 1, 1
@@ -41,35 +45,34 @@ def anchored_runs(data: np.ndarray, anchor: int, length: int = LENGTH) -> tuple[
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    least, owner = least[starts], np.repeat(np.arange(len(sizes)), number)
+    first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]))
     number = np.diff(np.append(first, len(least)))
-    whole = hashes.of(first, first + number - 1 + length)
-    return each[(least[first] & _PLACE).astype(np.int64)], whole ^ number.astype(np.uint64), first, number
+    place, owner = starts[first], owner[first]
+    whole = hashes.of(place, place + number - 1 + length) ^ number.astype(np.uint64)
+    return each[(least[first] & _PLACE).astype(np.int64)], whole, owner, place - (np.cumsum(sizes) - sizes)[owner], number
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], anchor: int, length: int) -> Iterator[pa.RecordBatch]:
     """Suffix runs of regions (id, region, data): leading tokens, place and number of starts."""
+    def runs(parts: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        token, whole, owner, first, number = anchored_runs([p[3] for p in parts], anchor, length)
+        ids, region, low = (np.array([p[i] for p in parts], np.int64)[owner] for i in range(3))
+        return pa.record_batch([pa.array(c) for c in (token.view(np.int64), whole.view(np.int64), ids, region + low + first,
+                                                      number, region)], ["token", "whole", "id", "start", "n", "region"])
+
     for batch in batches:
-        ids, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        rows: list[tuple[np.ndarray, ...]] = []
-        size = 0
-        for i, value in enumerate(batch.column(2)):
-            data = np.frombuffer(value.as_buffer(), np.uint8) if value.is_valid else np.empty(0, np.uint8)
-            for low in range(0, max(1, len(data) - length + 1), _BLOCK):
-                token, whole, first, number = anchored_runs(data[low:low + _BLOCK + length - 1], anchor, length)
-                rows.append((token, whole, np.full(len(first), ids[i]), first + low + starts[i], number,
-                             np.full(len(first), starts[i])))
-                size += len(first)
-            if size > 500_000:
-                yield _rows(rows)
-                rows, size = [], 0
-        yield _rows(rows)
-
-
-def _rows(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.empty(0, np.int64)] * 6
-    return pa.record_batch([pa.array(c.astype(np.int64, copy=False) if c.dtype != np.uint64 else c.view(np.int64))
-                            for c in columns], ["token", "whole", "id", "start", "n", "region"])
+        parts, size = [], 0
+        for i, region, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for low in range(0, len(data or b"") - length + 1, _BLOCK):
+                part = data[low:low + _BLOCK + length - 1]
+                if parts and size + len(part) > _BLOCK:
+                    yield runs(parts)
+                    parts, size = [], 0
+                parts.append((i, region, low, part))
+                size += len(part)
+        if parts:
+            yield runs(parts)
 
 
 def multikey_order(keys: list[np.ndarray], small: int = 4096) -> np.ndarray:
