@@ -23,6 +23,8 @@ SIGNATURE = 64
 MARGIN = 4.3
 # Documents per side in one comparison; larger groups are compared block by block.
 BLOCK = 512
+# The same for signatures, whose rows are small: the fewer blocks, the fewer links are found twice.
+SIGNATURE_BLOCK = 4096
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _SALTS = np.random.default_rng(7).integers(0, 1 << 63, (2, SIGNATURE), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -119,14 +121,14 @@ def _keyed(batches: Iterator[pa.RecordBatch], chunks: list[np.ndarray]) -> Itera
             yield pa.record_batch([pa.array(keys), pa.array(ids)], ["key", "id"])
 
 
-def in_blocks(members: DataFrame, key: str) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, size: int) -> DataFrame:
     """``members`` (with ``n``, the size of their group) dealt out for comparison: adds ``pair``.
 
-    A group of up to BLOCK rows stays together. A larger one is cut into blocks and
+    A group of up to ``size`` rows stays together. A larger one is cut into blocks and
     every two blocks meet once, so no task holds a whole large group and every two
     members still meet.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("n") / size).cast("int")
     block = F.pmod(F.xxhash64("id", F.col(key)), blocks).cast("int")
     others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: (other != F.col("block")) | (blocks == 1))
     met = F.transform(others, lambda other: F.greatest(other, F.col("block")) * blocks + F.least(other, F.col("block")))
@@ -210,13 +212,13 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), key: str =
     keys = classes.select("id", "signature").mapInArrow(lambda batches: _keyed(batches, chunks), "key long, id long")
     met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = keys.join(met, "key").join(classes.select("id", "signature"), "id")
-    close = (in_blocks(members, "key").repartition("key", "pair")
+    close = (in_blocks(members, "key", SIGNATURE_BLOCK).repartition("key", "pair")
              .mapInArrow(lambda batches: _close(batches, distance), "a long, b long"))
     groups = connected_components(close)
 
     sized = groups.groupBy("component").agg(F.count("*").alias("n"))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    compared = in_blocks(groups.join(sized, "component").withColumnRenamed("node", "id"), "component")
+    compared = in_blocks(groups.join(sized, "component").withColumnRenamed("node", "id"), "component", BLOCK)
     links = (texts.join(compared.hint("shuffle_hash"), "id").groupBy("component", "pair")
              .applyInPandas(lambda group: _confirmed(group, like), "a long, b long"))
     joined = connected_components(links).select(F.col("node").alias("class_id"), "component")

@@ -70,6 +70,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("plant_metrics.llm.near_duplicates.BLOCK", 4)
+    monkeypatch.setattr("plant_metrics.llm.near_duplicates.SIGNATURE_BLOCK", 4)
     frame = spark.createDataFrame(list(enumerate(near_copies(2))), "doc_id long, text string")
     in_blocks = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame).collect()}
     monkeypatch.undo()
