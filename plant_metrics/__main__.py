@@ -34,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to write the result; printed when omitted")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    parser.add_argument("--weekly-history", dest="weekly_path", help="lasting weekly history, for jobs that keep one")
+    parser.add_argument("--monthly-history", dest="monthly_path", help="the same for the monthly history")
+    parser.add_argument("--as-of", dest="as_of", help="run time, such as '2027-01-04 08:00:00', for jobs that take one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -44,12 +47,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in found or not args.root:
         parser.error(f"give a job and a folder; jobs: {', '.join(sorted(found))}")
 
+    takes = inspect.signature(found[args.job]).parameters
+    given = {k: getattr(args, k) for k in ("weekly_path", "monthly_path", "as_of") if getattr(args, k)}
+    if unused := given.keys() - takes.keys():
+        parser.error(f"{args.job} does not take {', '.join(sorted(unused))}")
+
     spark = build_session(args.master, app_name=f"plant_metrics {args.job}")
-    result = found[args.job](spark, args.root)
+    result = found[args.job](spark, args.root, **given)
     if args.out is None:
         result.show(50, truncate=False)
     elif args.format == "csv":
-        result.coalesce(1).write.mode("overwrite").option("header", True).csv(args.out)
+        result.write.mode("overwrite").option("header", True).csv(args.out)
     else:
         result.write.mode("overwrite").parquet(args.out)
     return 0

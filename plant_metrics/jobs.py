@@ -27,6 +27,7 @@ HISTORY_LAST_MONDAY = "2026-12-28"
 HISTORY_FIRST_MONTH = "2023-01-01"
 HISTORY_LAST_MONTH = "2026-12-01"
 REPORT_AS_OF = "2027-01-04 08:00:00"
+LAST_RUN_OF_HISTORY = "2026-12-28 08:00:00"
 # The span the history covers, and the first weekly run after it.
 HISTORY_SPAN = ("2023-01-01", "2026-12-31")
 FIRST_RUN_AFTER_HISTORY = "2027-01-04"
@@ -289,6 +290,22 @@ def refresh_reports(spark: SparkSession, root: str, weekly_path: str | None = No
     return history.refresh_reports(load_tables(spark, root), runs, weekly_path, monthly_path)
 
 
+def scheduled_report_run(spark: SparkSession, root: str, weekly_path: str | None = None,
+                         monthly_path: str | None = None, as_of=None) -> DataFrame:
+    """Both report histories after a scheduled run at ``as_of``.
+
+    A run stores its work week and, on days 1-7, the month before; what earlier runs
+    stored stays. Without ``as_of``, the last two weekly runs of the plant's history
+    are made, one after the other.
+    """
+    weekly_path, monthly_path = _history_paths(spark, weekly_path, monthly_path)
+    t = load_tables(spark, root)
+    for run_time in [as_of] if as_of else [LAST_RUN_OF_HISTORY, REPORT_AS_OF]:
+        weekly = history.weekly_refresh(t, weekly_path, run_time)
+        monthly = history.monthly_refresh(t, monthly_path, run_time)
+    return history.as_report_rows(weekly, monthly)
+
+
 def weekly_report_as_run(spark: SparkSession, root: str) -> DataFrame:
     return history.weekly_report_as_run(load_tables(spark, root), history_weeks(spark))
 
@@ -320,7 +337,8 @@ def source_validation(spark: SparkSession, root: str, out_root: str | None = Non
 # --------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, table: str):
-    return ingest.source_stream(spark, root, table, file_glob=f"{table}.parquet")
+    # As a pattern, the table's own path may be one file as well as a folder of part files.
+    return ingest.source_stream(spark, f"{root}/{table}.parque[t]", table)
 
 
 def _ingest(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:

@@ -28,14 +28,16 @@ from plant_metrics.functions.calendar import month_start
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
 from plant_metrics.sources.parquet import Tables
 
-# Multiplicities are cast to a narrow decimal so products keep their scale.
-COUNT = "decimal(18,0)"
+# Quantity times unit weight has eight places. A product of these two types has 38
+# digits, the most there are, so all eight places stay; anything wider would lose some.
+VALUE = "decimal(28,8)"
+COUNT = "decimal(9,0)"
 
 
 def _scaled(value: Column, *counts: str) -> Column:
     out = value
     for c in counts:
-        out = out * F.col(c).cast(COUNT)
+        out = out.cast(VALUE) * F.col(c).cast(COUNT)
     return out
 
 
@@ -250,8 +252,7 @@ def minutes_per_step(t: Tables, as_of=None, instant_filter: Column | None = None
                      entries: DataFrame | None = None) -> DataFrame:
     """Logged minutes per (step, calendar month of ``logged_at``); entries without a step form one group.
 
-    A few steps carry many entries; summing here collapses them before any
-    join, and both the project and the total hours can be read from it.
+    A few steps carry many entries; summing here collapses them before any join.
     """
     te = entries_until(t, as_of, instant_filter, entries)
     return (te.groupBy("step_id", month_start(F.col("logged_at")).alias("month_start"))

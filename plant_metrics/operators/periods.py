@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plant_metrics.functions.calendar import midnight, month_start
+from plant_metrics.session import checkpoint_root
 
 # Periods expanded to more calendar days than this are joined by shuffle
 # rather than broadcast; a broadcast calendar of this size is a few MB.
@@ -67,13 +68,6 @@ def periods_from_rows(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(data, PERIOD_SCHEMA)
 
 
-def normalize_periods(periods: DataFrame) -> DataFrame:
-    """Distinct, typed periods: one row per ``period_start``."""
-    return (periods.select(F.col("period_start").cast("date").alias("period_start"),
-                           F.col("period_end").cast("date").alias("period_end"))
-            .dropDuplicates(["period_start"]))
-
-
 def period_days(periods: DataFrame) -> DataFrame:
     """Each period expanded into its calendar days: ``(day_date, period_start, period_end)``."""
     return (periods
@@ -84,40 +78,39 @@ def period_days(periods: DataFrame) -> DataFrame:
 class PeriodSet:
     """A set of report periods with the facts about it that plans need.
 
-    Built once per report.  Periods are parameters, not data: up to
-    ``BROADCAST_CALENDAR_ROWS`` of them are fetched in one bounded ``take`` and
-    pinned as local rows, which gives the overall bounds (used as literal scan
-    filters, so pushdown survives) and the number of calendar days (the proven
-    size of the broadcast calendar).  Larger sets stay distributed and are
-    described by one aggregate.
+    Built once per report. The periods are fixed first, so that a report may write
+    what its periods were derived from: up to ``BROADCAST_CALENDAR_ROWS`` of them as
+    local rows, more in the session's checkpoint folder. One aggregate then gives the
+    overall bounds (used as literal scan filters, so pushdown survives) and the number
+    of calendar days (the proven size of the broadcast calendar).
+
+    Every period gives one row, keyed by its start: two periods with one start, and a
+    period that ends before it starts, are errors.
     """
 
     def __init__(self, periods: DataFrame):
         typed = periods.select(F.col("period_start").cast("date").alias("period_start"),
                                F.col("period_end").cast("date").alias("period_end"))
-        spark = typed.sparkSession
         head = typed.take(BROADCAST_CALENDAR_ROWS + 1)
         if len(head) <= BROADCAST_CALENDAR_ROWS:
-            # One row per period start, the first given winning.
-            rows = list({r["period_start"]: (r["period_start"], r["period_end"]) for r in reversed(head)}.values())
-            rows.sort(key=lambda r: (r[0] is None, r[0]))
-            known = [(a, b) for a, b in rows if a is not None and b is not None]
-            self.count: int = len(rows)
-            self.lo: dt.date | None = min((a for a, _ in known), default=None)
-            self.hi: dt.date | None = max((b for _, b in known), default=None)
-            self.days: int = sum(abs((b - a).days) + 1 for a, b in known)
-            self.periods = spark.createDataFrame(rows, PERIOD_SCHEMA)
+            self.periods = typed.sparkSession.createDataFrame(head, PERIOD_SCHEMA)
         else:
-            periods = normalize_periods(typed)
-            row = periods.agg(
-                F.min("period_start").alias("lo"),
-                F.max("period_end").alias("hi"),
-                F.count(F.lit(1)).alias("n"),
-                F.sum(F.abs(F.datediff("period_end", "period_start")) + 1).alias("days"),
-            ).first()
-            self.lo, self.hi = row["lo"], row["hi"]
-            self.count, self.days = int(row["n"] or 0), int(row["days"] or 0)
-            self.periods = periods
+            checkpoint_root(typed.sparkSession)
+            self.periods = typed.checkpoint()
+        length = F.datediff("period_end", "period_start")
+        row = self.periods.groupBy("period_start").agg(
+            F.count(F.lit(1)).alias("n"), F.max("period_end").alias("hi"), F.sum(length + 1).alias("days"),
+            F.min(length).alias("shortest"),
+        ).agg(F.min("period_start").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"), F.sum("days").alias("days"),
+              F.min("shortest").alias("shortest"), F.min(F.when(F.col("n") > 1, F.col("period_start"))).alias("repeated"),
+              ).first()
+        if row["repeated"] is not None:
+            raise ValueError(f"more than one period starts on {row['repeated']}")
+        if (row["shortest"] or 0) < 0:
+            raise ValueError("a period ends before it starts")
+        self.lo: dt.date | None = row["lo"]
+        self.hi: dt.date | None = row["hi"]
+        self.count, self.days = int(row["n"] or 0), int(row["days"] or 0)
 
     def calendar(self) -> DataFrame:
         """Period days, broadcast only when the calendar is small."""

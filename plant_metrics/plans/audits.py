@@ -258,24 +258,25 @@ def duplicate_rows_by_table(t: Tables, tables=SOURCE_TABLES) -> DataFrame:
     out = []
     for name in tables:
         df = t[name]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        counts = groups.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         key = first_column(name)
-        # Keys are counted from the distinct rows and their multiplicities, so
-        # the table is scanned and shuffled once.
-        repeated_keys = (groups.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_n").alias("_k"))
-                         .where(F.col("_k") > 1).agg(F.count(F.lit(1)).alias("repeated_keys")))
+        # Equal rows share their first column, so whole rows are compared only
+        # where its value repeats.
+        by_key = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        suspects = df.join(by_key.where(F.col("_n") > 1).select("_key"), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+        extra = (suspects.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
+                 .agg(F.sum("_more").alias("repeated")))
+        counts = by_key.agg(F.sum("_n").alias("rows"),
+                            F.count_if((F.col("_n") > 1) & F.col("_key").isNotNull()).alias("repeated_keys"))
         none = F.lit(None).cast("bigint")
-        both = (counts.select("rows", "distinct_rows", none.alias("repeated_keys"))
-                .unionByName(repeated_keys.select(none.alias("rows"), none.alias("distinct_rows"),
-                                                  "repeated_keys"))
-                .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c)
-                       for c in ("rows", "distinct_rows", "repeated_keys")]))
+        both = (counts.select("rows", none.alias("repeated"), "repeated_keys")
+                .unionByName(extra.select(none.alias("rows"), "repeated", none.alias("repeated_keys")))
+                .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("rows", "repeated", "repeated_keys")])
+                .withColumn("distinct_rows", F.col("rows") - F.col("repeated")))
         out.append(both.select(
             F.lit(name).alias("table_name"),
             F.col("rows").cast("bigint"),
             F.col("distinct_rows").cast("bigint"),
-            (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated"),
+            F.col("repeated").cast("bigint"),
             F.col("repeated_keys").cast("bigint")))
     return _union(out)
 

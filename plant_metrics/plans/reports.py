@@ -77,20 +77,19 @@ def shipped_weight(t: Tables, periods, rules: ReportRules = DEFAULT_RULES) -> Da
 # --------------------------------------------------------------------------
 
 def report_minutes(t: Tables, periods: PeriodSet, as_of) -> DataFrame:
-    """Minutes per (step, month) over the report months up to ``as_of``, shared by both hour measures."""
+    """Minutes per (step, month) over the report months up to ``as_of``."""
     return fx.minutes_per_step(t, as_of, periods.month_filter(F.col("logged_at")))
 
 
 def project_hours_by_period(t: Tables, periods: PeriodSet, as_of,
-                            rules: ReportRules = DEFAULT_RULES, per_step: DataFrame | None = None) -> DataFrame:
-    per_step = per_step if per_step is not None else report_minutes(t, periods, as_of)
+                            rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    per_step = report_minutes(t, periods, as_of)
     return hours_per_period(fx.project_minutes(t, rules, per_step=per_step), periods, "project_hours")
 
 
-def total_hours_by_period(t: Tables, periods: PeriodSet, as_of,
-                          per_step: DataFrame | None = None) -> DataFrame:
-    per_step = per_step if per_step is not None else report_minutes(t, periods, as_of)
-    return hours_per_period(fx.total_minutes(t, per_step=per_step), periods, "total_hours")
+def total_hours_by_period(t: Tables, periods: PeriodSet, as_of) -> DataFrame:
+    minutes = fx.total_minutes(t, as_of, periods.month_filter(F.col("logged_at")))
+    return hours_per_period(minutes, periods, "total_hours")
 
 
 def project_hours(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -109,9 +108,8 @@ def other_hours(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RUL
     """Total minus project hours per period, each rounded first; may be negative."""
     ps = as_period_set(periods)
     as_of = _ts(as_of)
-    per_step = report_minutes(t, ps, as_of)
-    both = with_all_periods(ps, [total_hours_by_period(t, ps, as_of, per_step),
-                                 project_hours_by_period(t, ps, as_of, rules, per_step)],
+    both = with_all_periods(ps, [total_hours_by_period(t, ps, as_of),
+                                 project_hours_by_period(t, ps, as_of, rules)],
                             ["total_hours", "project_hours"])
     return both.select("period_start", "period_end",
                        (F.col("total_hours") - F.col("project_hours")).cast(MEASURE).alias("other_hours"))
@@ -136,12 +134,11 @@ def monthly_report(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_
     """The three weights and other, project and total hours for each period (normally a month)."""
     ps = as_period_set(periods)
     as_of = _ts(as_of)
-    per_step = report_minutes(t, ps, as_of)
     rows = with_all_periods(ps, [released_weight_by_period(t, ps, rules),
                                  consumed_weight_by_period(t, ps, rules),
                                  shipped_weight_by_period(t, ps, rules),
-                                 project_hours_by_period(t, ps, as_of, rules, per_step),
-                                 total_hours_by_period(t, ps, as_of, per_step)],
+                                 project_hours_by_period(t, ps, as_of, rules),
+                                 total_hours_by_period(t, ps, as_of)],
                             WEIGHT_METRICS + ("project_hours", "total_hours"))
     return rows.select("period_start", "period_end", *WEIGHT_METRICS,
                        (F.col("total_hours") - F.col("project_hours")).cast(MEASURE).alias("other_hours"),

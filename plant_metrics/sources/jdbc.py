@@ -35,9 +35,11 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, source_name: str
     picks the declared schema.  Columns are matched by declared name.
     """
     name = source_name or table
-    schema = SOURCE_SCHEMAS[name]
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
+    # The database keeps local times without a zone; read with one, they would shift
+    # wherever the JVM's zone is not the session's.
+    props["preferTimestampNTZ"] = "true"
     column = partition_column or first_column(name)
     lo, hi = column_bounds(spark, url, table, column, props)
     if lo is None or hi is None or num_partitions <= 1:
@@ -45,6 +47,12 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, source_name: str
     else:
         raw = spark.read.jdbc(url, table, column=column, lowerBound=lo, upperBound=hi + 1,
                               numPartitions=num_partitions, properties=props)
+    return typed(raw, name)
+
+
+def typed(raw: DataFrame, name: str) -> DataFrame:
+    """Rows as a database names and types them, in the declared schema of source ``name``."""
+    schema = SOURCE_SCHEMAS[name]
     lower = {c.lower(): c for c in raw.columns}
     return raw.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name)
                         for f in schema.fields])

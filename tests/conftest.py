@@ -1,14 +1,10 @@
-import datetime as dt
-import decimal
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from plant_metrics.schemas import SOURCE_SCHEMAS
 from plant_metrics.session import RECOMMENDED_CONF
-from plant_metrics.sources.parquet import Tables
 
 
 @pytest.fixture(scope="session")
@@ -34,27 +30,3 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def D(x):
-    return None if x is None else decimal.Decimal(str(x))
-
-
-def T(s):
-    if s is None:
-        return None
-    return dt.datetime.fromisoformat(s if " " in s else s + " 00:00:00")
-
-
-def make_tables(spark, rows: dict[str, list[tuple]]) -> Tables:
-    """Tables from literal rows in declared column order; absent tables are empty."""
-    frames = {name: spark.createDataFrame(rows.get(name, []), SOURCE_SCHEMAS[name])
-              for name in SOURCE_SCHEMAS}
-    return Tables(spark, None, frames)
-
-
-def normalized(rows):
-    """Rows as sorted tuples with decimals normalized, for order-free comparison."""
-    def norm(v):
-        return v.normalize() if isinstance(v, decimal.Decimal) else v
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)

@@ -4,7 +4,7 @@ All rows are invented for the tests.  Each one exercises an edge of the
 report rules; the comment beside it says which.
 """
 
-from conftest import D, T
+from plant_rows import D, T
 
 RECORDED = T("2024-04-01 07:00")
 

@@ -7,7 +7,7 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import make_tables
+from plant_rows import make_tables
 from plant_metrics.functions.numeric import round2
 from plant_metrics.operators import facts as fx
 from plant_metrics.plans import reports

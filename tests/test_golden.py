@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import make_tables
+from plant_rows import make_tables
 from fixtures import GOLDEN
 from plant_metrics.operators.periods import periods_from_rows
 from plant_metrics.plans import breakdowns, reports

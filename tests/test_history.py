@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import D, make_tables, normalized
+from plant_rows import D, make_tables, normalized
 from fixtures import GOLDEN
 from plant_metrics.plans import history, reports
 from plant_metrics.operators.periods import periods_from_rows

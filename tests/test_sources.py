@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import make_tables
+from plant_rows import make_tables
 from fixtures import GOLDEN
 from plant_metrics.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from plant_metrics.sources import extract, validation

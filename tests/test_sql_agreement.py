@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import normalized
+from plant_rows import normalized
 from plant_metrics import jobs
 from plant_metrics.plans.sql import names, reference_sql
 from plant_metrics.schemas import SOURCE_TABLES

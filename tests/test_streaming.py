@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import normalized
+from plant_rows import normalized
 from plant_metrics.plans import reports
 from plant_metrics.sources.parquet import load_tables, read_table
 from plant_metrics.streaming import aggregates, ingest
