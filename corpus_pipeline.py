@@ -31,9 +31,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents hold; those left empty go."""
-    kept = without_repeats(docs).select("doc_id", F.col("kept_bytes").alias("left_over"), "n_removed")
-    whole = F.try_validate_utf8("text")
-    cut = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("text", F.col("left_over").cast("string"))
+    kept = without_repeats(docs, as_text=True).select("doc_id", "kept_text", "n_removed")
+    cut = docs.drop("text", "n_chars").join(kept, "doc_id").withColumnRenamed("kept_text", "text")
     return (cut.withColumn("n_chars", F.length("text").cast("long")).where((F.length("text") > 0) | (F.col("n_removed") == 0))
             .select(*docs.columns))
 

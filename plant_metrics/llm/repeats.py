@@ -180,7 +180,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return out
 
 
-def _without(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _without(batches: Iterator[pa.RecordBatch], length: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for data, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
@@ -198,22 +198,27 @@ def _without(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((kept, len(data), len(data) - len(kept), len(low)))
         kept, size, gone, spans = zip(*rows) if rows else ((), (), (), ())
-        yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()),
+        # A passage may end inside a character; what is left of it goes from the text.
+        left = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+        yield pa.record_batch([batch.column(0), left,
                                *(pa.array(c, pa.int64()) for c in (size, gone, spans))],
-                              ["id", "kept_bytes", "n_bytes", "n_removed", "n_spans"])
+                              ["id", "kept_text" if as_text else "kept_bytes", "n_bytes", "n_removed", "n_spans"])
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                    as_text: bool = False) -> DataFrame:
     """Per document: ``key``, ``kept_bytes`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Removes every byte covered by a passage of ``length`` bytes that also starts
     earlier; passages are judged on the input. Keys are unique integers. Null texts
-    count as empty, and texts shorter than ``length`` stay whole.
+    count as empty, and texts shorter than ``length`` stay whole. With ``as_text``,
+    ``kept_text`` (string) takes the place of ``kept_bytes``; characters that a removal
+    cuts through are left out of it.
     """
     passages = repeated_passages(docs, key, text, length)
     spans = passages.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("data"))
     return (source.join(spans.hint("shuffle_hash"), "id", "left").select("id", "data", "spans")
-            .mapInArrow(lambda batches: _without(batches, length),
-                        "id long, kept_bytes binary, n_bytes long, n_removed long, n_spans long")
+            .mapInArrow(lambda batches: _without(batches, length, as_text),
+                        f"id long, {'kept_text string' if as_text else 'kept_bytes binary'}, n_bytes long, n_removed long, n_spans long")
             .withColumnRenamed("id", key))
