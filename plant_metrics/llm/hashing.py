@@ -6,15 +6,19 @@ import functools
 
 import numpy as np
 
+from plant_metrics.llm.workers import kept
+
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 
 
-@functools.lru_cache(maxsize=4)
 def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers, dtype=np.uint64)
+    tables = kept("powers")
+    if (base, n) not in tables:
+        powers = np.full(n, base, np.uint64)
+        powers[0] = 1
+        tables[base, n] = np.cumprod(powers, dtype=np.uint64)
+    return tables[base, n]
 
 
 @functools.lru_cache(maxsize=4)

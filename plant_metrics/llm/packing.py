@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plant_metrics.llm.storage import stored
+from plant_metrics.llm.workers import kept
 
 _REMEMBERED = 1_000_000  # words whose tokens a task keeps
-_WORDS: dict[str, dict[str, bytes]] = {}
 
 
 class Slots(NamedTuple):
@@ -88,7 +88,7 @@ def _tokenized(batches: Iterator[pa.RecordBatch], definition: str, size: int, en
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
-    known = _WORDS.setdefault(f"{len(definition)}:{hash(definition)}", {})  # outlives the task in a reused worker
+    known = kept(f"tokens of words, {len(definition)}:{hash(definition)}")
     end, task, seen = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
     for batch in batches:
         rows: list[tuple] = []
