@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plant_metrics.llm.components import connected_components, local_labels
 from plant_metrics.llm.hashing import StretchHashes, mix
 from plant_metrics.llm.storage import stored
+from plant_metrics.llm.workers import tidied
 
 # Values per signature, each kept to 16 bits.
 SIGNATURE = 64
@@ -204,16 +205,16 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), key: str =
     """
     words = like.words
     signed = stored(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        lambda batches: _signed(batches, words), "id long, n_shingles long, digest binary, signature binary"), "signatures")
+        lambda batches: tidied(_signed(batches, words)), "id long, n_shingles long, digest binary, signature binary"), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("signature").alias("signature")), "shingle_sets")
 
     chunks, distance = like.chunks, like.distance
-    keys = classes.select("id", "signature").mapInArrow(lambda batches: _keyed(batches, chunks), "key long, id long")
+    keys = classes.select("id", "signature").mapInArrow(lambda batches: tidied(_keyed(batches, chunks)), "key long, id long")
     met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = keys.join(met, "key").join(classes.select("id", "signature"), "id")
     close = (in_blocks(members, "key", SIGNATURE_BLOCK).repartition("key", "pair")
-             .mapInArrow(lambda batches: _close(batches, distance), "a long, b long"))
+             .mapInArrow(lambda batches: tidied(_close(batches, distance)), "a long, b long"))
     groups = connected_components(close)
 
     sized = groups.groupBy("component").agg(F.count("*").alias("n"))

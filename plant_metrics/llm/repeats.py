@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plant_metrics.llm.hashing import StretchHashes
 from plant_metrics.llm.storage import stored
+from plant_metrics.llm.workers import tidied
 
 # Bytes a passage must have to count as repeated.
 LENGTH = 100
@@ -161,10 +162,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = []
     for anchor in anchors:
         last_pass = anchor == length
-        runs = regions.mapInArrow(lambda batches, a=anchor: _suffixes(batches, a, length),
+        runs = regions.mapInArrow(lambda batches, a=anchor: tidied(_suffixes(batches, a, length)),
                                   "token long, whole long, id long, start long, n long, region long")
         compared = stored(runs.repartitionByRange("token", "whole", "id", "start").mapInArrow(
-            lambda batches, last=last_pass: _compared(batches, last),
+            lambda batches, last=last_pass: tidied(_compared(batches, last)),
             "id long, start long, n long, region long, verdict int, bucket int, token long, whole long"), "suffixes")
         found.append(compared.where(F.col("verdict") == LATER).select("id", "start", "n"))
         if last_pass:
@@ -219,6 +220,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     spans = passages.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("data"))
     return (source.join(spans.hint("shuffle_hash"), "id", "left").select("id", "data", "spans")
-            .mapInArrow(lambda batches: _without(batches, length, as_text),
+            .mapInArrow(lambda batches: tidied(_without(batches, length, as_text)),
                         f"id long, {'kept_text string' if as_text else 'kept_bytes binary'}, n_bytes long, n_removed long, n_spans long")
             .withColumnRenamed("id", key))

@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 import ctypes
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, TypeVar
+
+T = TypeVar("T")
 
 _KEPT: dict[str, dict[Any, Any]] = {}
 
 
+def give_back() -> None:
+    """Return freed memory to the system, where the C library can be told to."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def tidied(results: Iterator[T]) -> Iterator[T]:
+    """``results``; once they are through, the memory they took goes back to the system."""
+    yield from results
+    give_back()
+
+
 def kept(use: str) -> dict[Any, Any]:
     """Tables that tasks of one ``use`` leave for the next task in the same worker.
 
@@ -17,8 +33,6 @@ def kept(use: str) -> dict[Any, Any]:
     """
     if use not in _KEPT:
         _KEPT.clear()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        give_back()
         _KEPT[use] = {}
     return _KEPT[use]
