@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 
@@ -10,12 +11,33 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms that reject a URL alone, and terms of which several different ones are needed.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "milf", "sexcam",
-                "warez", "keygen", "phishing")
-SOFT_TERMS = ("sex", "adult", "nude", "erotic", "fetish", "casino", "poker", "slots", "betting",
-              "gambling", "viagra", "cialis", "dating", "torrent", "crack", "payday", "loans")
+# Terms that reject a URL alone wherever they stand.
+STRICT_TERMS = (
+    "porn", "porno", "pornography", "pornstar", "pornstars", "xxx", "hentai", "camgirl", "camgirls", "escorts", "milf",
+    "milfs", "sexcam", "sexcams", "sexchat", "livesex", "blowjob", "bukkake", "gangbang", "creampie", "upskirt",
+    "warez", "keygen", "keygens", "phishing")
+# Terms that name a site's trade: one rejects in the host name, elsewhere several different ones are needed.
+HOST_TERMS = (
+    # adult
+    "sex", "sexy", "adult", "adults", "nude", "nudes", "naked", "erotic", "erotica", "fetish", "bdsm", "webcams", "escort",
+    "stripper", "strippers", "swingers", "hookup", "hookups", "boobs", "lesbians", "shemale",
+    # gambling
+    "casino", "casinos", "poker", "slots", "bet", "bets", "betting", "gambling", "gamble", "roulette", "blackjack", "baccarat",
+    "jackpot", "jackpots", "bookmaker", "bookmakers", "bookie", "sportsbook", "sportsbet", "lottery", "lotto", "bingo",
+    # pharmacy
+    "pills", "viagra", "cialis", "levitra", "kamagra", "sildenafil", "tadalafil", "xanax", "valium", "tramadol", "phentermine",
+    "ambien", "oxycontin", "steroids",
+    # spam
+    "spam", "spammer", "spammers", "clickbait", "linkfarm", "backlinks", "payday", "getrichquick",
+    # advertising and tracking
+    "ads", "adserver", "adservers", "adserv", "adclick", "adtrack", "adtracker", "adtracking", "popunder", "popads",
+    "doubleclick", "clicktrack", "clicktracker")
+# Terms of which several different ones are needed everywhere.
+SOFT_TERMS = (
+    "dating", "singles", "lingerie", "wager", "odds", "pharmacy", "pharma", "meds", "prescription", "weightloss", "torrent",
+    "torrents", "crack", "cracked", "serial", "loans", "replica", "banner", "banners", "tracker", "tracking", "affiliate")
 STRICT_WEIGHT, SOFT_WEIGHT, REJECT_AT = 1.0, 0.5, 1.0
+_HOST = re.compile(r"://([^/?#]*)")
 
 # Verdicts for whole sites or parts of them: (host and path prefix, verdict).
 SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -43,11 +65,12 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return F.coalesce(*cases) if cases else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def term_automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def term_automaton(strict: tuple[str, ...], soft: tuple[str, ...], host: tuple[str, ...] = ()) -> ahocorasick.Automaton:
+    """Finds terms; each comes with its weight in the host name and its weight elsewhere."""
     automaton = ahocorasick.Automaton()
-    for terms, weight in ((soft, SOFT_WEIGHT), (strict, STRICT_WEIGHT)):
+    for terms, *weights in ((soft, SOFT_WEIGHT, SOFT_WEIGHT), (host, STRICT_WEIGHT, SOFT_WEIGHT), (strict, STRICT_WEIGHT, STRICT_WEIGHT)):
         for term in terms:
-            automaton.add_word(term, (term, weight))
+            automaton.add_word(term, (term, *weights))
     if len(automaton):
         automaton.make_automaton()
     return automaton
@@ -56,27 +79,30 @@ def term_automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasic
 def term_weight(url: str, automaton: ahocorasick.Automaton) -> tuple[float, list[str]]:
     """Summed weight of the distinct terms that stand alone in ``url``, and those terms.
 
-    A term counts only where no letter touches it, so ``essex`` is not ``sex``.
+    A term counts only where no letter touches it, so ``essex`` is not ``sex``. One that
+    stands in the host name and elsewhere has the greater of its weights.
     """
     if not url or not len(automaton):
         return 0.0, []
     lowered, hits = url.lower(), {}
-    for end, (term, weight) in automaton.iter(lowered):
+    site = _HOST.search(lowered)
+    low, high = site.span(1) if site else (0, 0)
+    for end, (term, in_host, elsewhere) in automaton.iter(lowered):
         start = end - len(term) + 1
         if (start == 0 or not lowered[start - 1].isalpha()) and \
                 (end + 1 == len(lowered) or not lowered[end + 1].isalpha()):
-            hits[term] = weight
+            hits[term] = max(hits.get(term, 0.0), in_host if low <= start < high else elsewhere)
     return sum(hits.values()), sorted(hits)
 
 
 def url_terms(pages: DataFrame, url: str = "url", strict: tuple[str, ...] = STRICT_TERMS,
-              soft: tuple[str, ...] = SOFT_TERMS) -> DataFrame:
+              soft: tuple[str, ...] = SOFT_TERMS, host: tuple[str, ...] = HOST_TERMS) -> DataFrame:
     """``pages`` with ``term_weight`` (double) and ``terms`` (array of strings) of each URL.
 
     A null URL has no terms. Input columns of these two names are replaced.
     """
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = term_automaton(strict, soft)
+        automaton = term_automaton(strict, soft, host)
         for urls in batches:
             found = [term_weight(u, automaton) for u in urls]
             yield pd.DataFrame({"weight": [w for w, _ in found], "terms": [t for _, t in found]})
@@ -92,7 +118,8 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str],
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``term_weight`` and ``terms``.
 
     The longest fitting site rule decides; without one, a URL is blocked when a
-    strict term or at least two different soft terms stand in it, else allowed. A
+    strict term, a trade's term in the host name, or at least two different other terms
+    stand in it, else allowed. A
     null URL or one without ``://`` has an empty host and path. Input columns named
     like the added ones are replaced.
     """
