@@ -14,25 +14,35 @@ from plant_metrics.llm.repeats import without_repeats
 from plant_metrics.llm.storage import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, unique and rising with ``doc_id``; null ids come last.
+
+    Ids may be missing or stand on several rows, so all later stages go by this key. It
+    holds once the result is written.
+    """
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.orderBy(F.col("doc_id").asc_nulls_last(), content).withColumn("row_key", F.monotonically_increasing_id())
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a recognisable language; a missing ``lang`` is filled in.
 
     Texts that are null or have no letters go.
     """
-    judged = identify(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    judged = identify(numbered(docs), fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns, "row_key")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The first document, by id, of every group of near duplicates."""
+    kept = near_duplicates(docs, key="row_key").where("kept").select("row_key")
+    return docs.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents hold; those left empty go."""
-    kept = without_repeats(docs, as_text=True).select("doc_id", "kept_text", "n_removed")
-    cut = docs.drop("text", "n_chars").join(kept, "doc_id").withColumnRenamed("kept_text", "text")
+    kept = without_repeats(docs, key="row_key", as_text=True).select("row_key", "kept_text", "n_removed")
+    cut = docs.drop("text", "n_chars").join(kept, "row_key").withColumnRenamed("kept_text", "text")
     return (cut.withColumn("n_chars", F.length("text").cast("long")).where((F.length("text") > 0) | (F.col("n_removed") == 0))
             .select(*docs.columns))
 
