@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Kinds in the order in which spans with the same start are listed. The first four
-# have fixed patterns; the others are expanded from cues.
-KINDS = ("email", "ip", "card", "phone", "login", "iban", "account", "secret")
+# have fixed patterns; the next are expanded from cues; the last two are parts of a run of
+# digits that is no card or phone number as a whole.
+KINDS = ("email", "ip", "card", "phone", "login", "iban", "account", "secret", "card_part", "phone_part")
 CUES = {"account": ("account", "acct", "passport", "ssn", "konto", "cuenta", "compte"),
         "secret": ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_key")}
 
@@ -25,6 +26,9 @@ _LOGIN = re.compile(r"://[^\s/?#@:]+:[^\s/?#@]+@")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|#))?[ ]?[:=#]?[ ]?([0-9][0-9-]{4,}[0-9])(?![0-9A-Za-z])", re.I)
 _SECRET = re.compile(r"[ ]?[:=][ ]?([\"']?)([^\s\"']{8,})\1")
+_DIGITS = re.compile(r"[0-9]+")
+# Digits in the groups in which card numbers are written.
+_CARD_GROUPS = ((4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4))
 _NOT_DIGITS = str.maketrans("", "", " ().+-")
 
 
@@ -55,12 +59,45 @@ def valid_iban(text: str) -> bool:
     return 15 <= len(packed) <= 34 and int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97 == 1
 
 
+def cards_within(run: str) -> list[tuple[int, int]]:
+    """(start, end) of the card numbers in a run of digit groups, each of whole groups; they do not overlap."""
+    groups = [m.span() for m in _DIGITS.finditer(run)]
+    sizes = [end - start for start, end in groups]
+    found, i = [], 0
+    while i < len(groups):
+        shapes = [(sizes[i],)] if 14 <= sizes[i] <= 19 else _CARD_GROUPS
+        fitting = (len(s) for s in shapes if tuple(sizes[i:i + len(s)]) == s
+                   and luhn(run[groups[i][0]:groups[i + len(s) - 1][1]].translate(_NOT_DIGITS)))
+        if n := next(fitting, 0):
+            found.append((groups[i][0], groups[i + n - 1][1]))
+        i += n or 1
+    return found
+
+
+def phone_within(run: str) -> int:
+    """End of the phone number that a too long run starts with, 0 if there is none.
+
+    It ends with a group of digits, before any network address or card number, and
+    has as many of the groups as 15 digits allow.
+    """
+    others = [m.start() for m in _ADDRESS.finditer(run) if m.start() > 1 and all(len(p) <= 3 for p in m[0].split("."))]
+    limit = min([*others, *(start for start, _ in cards_within(run) if start > 1), len(run)])
+    digits = best = 0
+    for m in _DIGITS.finditer(run, 0, limit):
+        digits += len(m[0])
+        if digits > 15:
+            break
+        best = m.end() if digits >= 10 else 0
+    return best
+
+
 def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(start, index into KINDS, end) of all personal data in ``text``, sorted; ends are exclusive.
 
     One pass over the anchors; each anchor is expanded to its boundaries and
-    validated there. Spans of one kind do not overlap; a stretch that fails its
-    validation is dropped and not tried again in part.
+    validated there. Spans of one kind do not overlap. A stretch that fails its
+    validation is dropped; where it is a run of too many digits, the card and phone numbers
+    inside it are listed as parts.
     """
     if not text:
         return []
@@ -78,7 +115,10 @@ def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[i
         if anchor.isdigit():
             if at >= free[2] and (m := _CARD.match(text, at)):
                 digits = m[0].translate(_NOT_DIGITS)
-                take(2, at, m.end(), 14 <= len(digits) <= 19 and luhn(digits))
+                whole = 14 <= len(digits) <= 19 and luhn(digits)
+                take(2, at, m.end(), whole)
+                if not whole and len(digits) > 14:
+                    spans += [(at + start, 8, at + end) for start, end in cards_within(m[0])]
             if at >= digits_seen:
                 if at >= free[1] and (m := _ADDRESS.match(text, at)):
                     take(1, at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
@@ -93,7 +133,10 @@ def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[i
                 take(0, start, m.end())
         elif anchor == "+":
             if m := _PHONE.match(text, at):
-                take(3, at, m.end(), 10 <= len(m[0].translate(_NOT_DIGITS)) <= 15)
+                n_digits = len(m[0].translate(_NOT_DIGITS))
+                take(3, at, m.end(), 10 <= n_digits <= 15)
+                if n_digits > 15 and (end := phone_within(m[0])):
+                    spans.append((at, 9, at + end))
         elif anchor == "scheme":
             if at >= free[4] and (m := _LOGIN.match(text, at)):
                 take(4, at + 3, m.end() - 1)
@@ -127,7 +170,8 @@ def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets, as ``[EMAIL]``.
 
-    Overlapping spans become one mark, named after the first. Texts without
+    Overlapping spans become one mark, named after the first; parts are named like whole
+    numbers. Texts without
     personal data, null ones included, stay as they are.
     """
     def cover(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -144,6 +188,6 @@ def _covered(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
     parts, done = [], 0
     for start, kind, end in spans:
         if start >= done:
-            parts += [text[done:start], f"[{KINDS[kind].upper()}]"]
+            parts += [text[done:start], f"[{KINDS[kind].removesuffix('_part').upper()}]"]
         done = max(done, end)
     return "".join([*parts, text[done:]])
