@@ -25,12 +25,15 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognisable language; a missing ``lang`` is filled in.
+    """Documents with letters; ``lang`` becomes the language that their text is in.
 
-    Texts that are null or have no letters go.
+    Where no document names a language, none can be learned: ``lang`` stays missing.
     """
-    judged = identify(numbered(docs), fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns, "row_key")
+    model = fit_languages(docs)
+    if not model.languages:
+        return numbered(docs).where(F.col("text").rlike(r"\p{L}"))
+    judged = identify(numbered(docs), model).where(F.col("lang_pred") != UNKNOWN)
+    return judged.withColumn("lang", F.col("lang_pred")).select(*docs.columns, "row_key")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,3 +27,17 @@ def test_repeated_rows_and_missing_ids_keep_one_text(spark):
             (None, prose(3), "en"), (3, prose(4), "en"), (3, prose(5), "en")]
     found = sorted((r["doc_id"] or 0, r["text"]) for r in prepared(spark, rows))
     assert found == sorted({(i or 0, t) for i, t, _ in rows})
+
+
+def test_texts_stay_when_no_language_is_named(spark):
+    rows = [(1, prose(1), None), (2, prose(2), None), (3, "12 + 34", None)]
+    assert sorted((r["doc_id"], r["lang"]) for r in prepared(spark, rows)) == [(1, None), (2, None)]
+
+
+def test_language_follows_the_text(spark):
+    texts = {"en": "the house and the water of never again", "de": "das haus und das wasser von nie wieder"}
+    named = ["en" if i % 2 else "de" for i in range(40)]
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(named)] + [(40, texts["de"], "en")]
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, t, lang in rows], SCHEMA)
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert found == {i: "en" if i % 2 else "de" for i in range(41)}
