@@ -19,9 +19,9 @@ from plant_metrics.llm.workers import tidied
 
 # Values per signature, each kept to 16 bits.
 SIGNATURE = 64
-# Standard deviations between the expected distance of a pair right at the threshold and
-# the distance up to which pairs are compared: about one such pair in 100,000 is farther.
-MARGIN = 4.3
+# Pairs are compared up to the distance beyond which at most this share of the pairs right at
+# the threshold lies.
+MISSED = 5e-6
 # Documents per side in one comparison; larger groups are compared block by block.
 BLOCK = 512
 # The same for signatures, whose rows are small: the fewer blocks, the fewer links are found twice.
@@ -41,8 +41,13 @@ class Similarity:
     @property
     def distance(self) -> int:
         """Signature positions in which a linked pair may differ."""
-        miss = 1 - self.percent / 100
-        return min(SIGNATURE - 1, math.floor(SIGNATURE * miss + MARGIN * math.sqrt(SIGNATURE * miss * (1 - miss))))
+        miss, beyond, distance = 1 - self.percent / 100, 0.0, SIGNATURE
+        while distance:  # the binomial tail, summed from its far end
+            beyond += math.comb(SIGNATURE, distance) * miss ** distance * (1 - miss) ** (SIGNATURE - distance)
+            if beyond > MISSED:
+                break
+            distance -= 1
+        return min(SIGNATURE - 1, distance)
 
     @property
     def chunks(self) -> list[np.ndarray]:

@@ -68,6 +68,12 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(r["n_shingles"] == len(sets[r["doc_id"]]) and r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_pairs_at_the_threshold_are_within_the_distance():
+    for percent in (80, 85, 95):
+        far = np.random.default_rng(percent).binomial(64, 1 - percent / 100, 4_000_000) > Similarity(3, percent).distance
+        assert far.sum() <= 40
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("plant_metrics.llm.near_duplicates.BLOCK", 4)
     monkeypatch.setattr("plant_metrics.llm.near_duplicates.SIGNATURE_BLOCK", 4)
