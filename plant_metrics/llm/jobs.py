@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plant_metrics.llm.fill_in_middle import fill_in_middle, restored
 from plant_metrics.llm.language_id import fit_languages, identify
+from plant_metrics.llm.manifest import folded, proof_digest, row_digest, with_proofs
 from plant_metrics.llm.near_duplicates import Similarity, near_duplicates
 from plant_metrics.llm.nearest import nearest_neighbours
 from plant_metrics.llm.packing import pack_documents
@@ -17,6 +20,8 @@ from plant_metrics.llm.quality import judge_quality
 from plant_metrics.llm.repeats import without_repeats
 from plant_metrics.llm.sharding import interleaved_shards
 from plant_metrics.llm.url_filter import judge_urls
+from plant_metrics.llm.web_archive import archive_pages, read_archives
+from plant_metrics.session import fresh_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +108,34 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     trusted = table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return judge_quality(table(spark, folder, "documents").select("doc_id", "text"), trusted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "wording")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each page's record holds after all pages went into WARC files and were read back."""
+    path = fresh_folder(spark, "web_archive")
+    archive_pages(table(spark, folder, "pages"), path)
+    return read_archives(spark, f"{path}/archives").select(
+        F.col("page").cast("long").alias("page_id"), F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the manifest of all documents, tried on a copy in which every third text has lost its capitals."""
+    docs = table(spark, folder, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", row_digest(*values, F.col("text")).alias("leaf"),
+                         F.when(altered, row_digest(*values, lowered)).alias("copy"))
+    root = folded(F.coalesce("copy", "leaf"), F.col("proof"))
+    return with_proofs(leaves).select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                                      root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged for filling in a missing middle, and what they are when put back in order."""
+    docs = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
