@@ -38,7 +38,8 @@ def anchored_runs(stretches: list[bytes], anchor: int, length: int = LENGTH) ->
     starts = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(number) + number, number) + np.arange(number.sum())
     if not len(starts):
         return np.empty(0, np.uint64), np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3))
-    hashes = StretchHashes(np.frombuffer(b"".join(stretches), np.uint8))
+    data = np.frombuffer(b"".join(stretches), np.uint8)
+    hashes = StretchHashes(data)
     each = hashes.all_of_length(anchor)
     least = (each & ~_PLACE) | np.arange(len(each), dtype=np.uint64)
     width, covered = length - anchor + 1, 1
@@ -50,7 +51,8 @@ def anchored_runs(stretches: list[bytes], anchor: int, length: int = LENGTH) ->
     first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]))
     number = np.diff(np.append(first, len(least)))
     place, owner = starts[first], owner[first]
-    whole = hashes.of(place, place + number - 1 + length) ^ number.astype(np.uint64)
+    # Runs must agree in two independent hashes, also where the anchor is the whole passage.
+    whole = StretchHashes(data, seed=2).of(place, place + number - 1 + length) ^ number.astype(np.uint64)
     return each[(least[first] & _PLACE).astype(np.int64)], whole, owner, place - (np.cumsum(sizes) - sizes)[owner], number
 
 

@@ -8,7 +8,7 @@ import numpy as np
 
 from plant_metrics.llm.components import connected_components
 from plant_metrics.llm.near_duplicates import Similarity, near_duplicates
-from plant_metrics.llm.repeats import multikey_order, without_repeats
+from plant_metrics.llm.repeats import LENGTH, anchored_runs, multikey_order, without_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -118,3 +118,12 @@ def test_repeats_match_a_scan_of_all_passages(spark):
     rows = without_repeats(frame).collect()
     found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept_bytes"]).hexdigest()) for r in rows}
     assert found == expected
+
+
+def test_a_weak_first_hash_is_made_up_for_by_the_second():
+    data = np.random.default_rng(3).integers(97, 101, 50_000, dtype=np.uint8).tobytes()
+    for anchor in (32, LENGTH):
+        first, second, _, start, number = anchored_runs([data], anchor)
+        runs = {data[s:s + n - 1 + LENGTH] for s, n in zip(start.tolist(), number.tolist())}
+        assert len(set(zip((first & np.uint64(15)).tolist(), second.tolist()))) == len(set(second.tolist())) == len(runs)
+        assert len(set((first ^ second).tolist())) == len(runs)
