@@ -87,17 +87,23 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
     return LanguageModel(names, (marks.T @ (root @ solved)).astype(np.float32))
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 512, key: str = "doc_id", text: str = "text",
-                  lang: str = "lang") -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 512, sample_bytes: int = 1 << 26, key: str = "doc_id",
+                  text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model from at most ``per_language`` documents of each language, drawn by hash.
 
-    Rows without a language or text are left out. The number of languages is taken
-    to be small; the sample goes to the driver.
+    Rows without a language or text are left out. The sample goes to the driver and
+    holds at most ``sample_bytes`` of text; where that is too little for all, every
+    language in turn gives its next document.
     """
     draw = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).alias("sampled"), F.col(lang).alias("language"), F.xxhash64(F.lit(3), F.col(key)).alias("draw"))
+        F.col(key).alias("sampled"), F.col(lang).alias("language"), F.octet_length(text).alias("size"),
+        F.xxhash64(F.lit(3), F.col(key)).alias("draw"))
     share = Window.partitionBy("language", F.pmod("draw", F.lit(per_language // 2))).orderBy("draw", "sampled")
-    sample = draw.withColumn("nth", F.row_number().over(share)).where("nth <= 2").select("sampled", "draw")
+    few = draw.withColumn("nth", F.row_number().over(share)).where("nth <= 2")
+    turn = few.withColumn("turn", F.row_number().over(Window.partitionBy("language").orderBy("nth", "draw", "sampled")))
+    # At most per_language rows of each language are left, without their texts.
+    total = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("turn", "language"))
+    sample = turn.withColumn("total", total).where(F.col("total") <= sample_bytes).select("sampled", "draw")
     rows = (labelled.where(F.col(lang).isNotNull()).join(F.broadcast(sample), F.col(key) == F.col("sampled"))
             .select(F.col(text).alias("text"), F.col(lang).alias("lang"), "draw").collect())
     rows.sort(key=lambda r: r["draw"])
