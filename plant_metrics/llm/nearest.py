@@ -15,7 +15,7 @@ LINKS = 12  # per node and layer; twice as many on the lowest
 BREADTH = 80  # candidates kept while a node is inserted
 SHARDS = 16  # at least so many, and no more rows in each than SHARD_ROWS on average
 SHARD_ROWS = 20_000
-QUERY_BLOCK = 1000  # queries searched together
+QUERY_BLOCK = 20_000  # queries searched together; each block takes every graph through a shuffle once
 
 
 class Graph:
