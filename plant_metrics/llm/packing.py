@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import bisect
+import functools
+import json
 import os
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plant_metrics.llm.storage import stored
-from plant_metrics.llm.workers import kept
+from plant_metrics.llm.workers import tidied
 
-_REMEMBERED = 1_000_000  # words whose tokens a task keeps
+# How byte-level tokenizers cut a text into words before they merge.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Slots(NamedTuple):
@@ -59,60 +64,71 @@ def best_fit_plan(counts: dict[int, int], size: int) -> list[Slots]:
     return plan
 
 
-def word_units(text: str) -> list[str]:
-    """``text`` cut before each space that stands alone between two other characters.
+def ranked_encoding(definition: str) -> tiktoken.Encoding | None:
+    """The vocabulary of a tokenizer file as ranks, if it is byte-level and its ids follow the order of its merges.
 
-    Byte-level tokenizers split there in any case, so the units' tokens, one after
-    another, are the text's tokens.
+    Encoding by ranks gives the same ids several times faster.
     """
-    units = text.split(" ")
-    if all(u and not u[0].isspace() and not u[-1].isspace() for u in units):
-        return units[:1] + [" " + u for u in units[1:]]
-    merged = [units[0]]
-    for unit in units[1:]:
-        before = merged[-1]
-        if unit and before and not unit[0].isspace() and not before[-1].isspace():
-            merged.append(" " + unit)
-        else:
-            merged[-1] = before + " " + unit
-    return merged
-
-
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Token ids of each word as little-endian unsigned 32-bit integers."""
-    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-
-def _tokenized(batches: Iterator[pa.RecordBatch], definition: str, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    settings = json.loads(definition)
+    model, cut = settings["model"], settings["pre_tokenizer"] or {}
+    vocabulary = model.get("vocab", {})
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+    ids = [vocabulary[m] for m in merged if m in vocabulary]
+    special = {t["content"]: t["id"] for t in settings["added_tokens"] if not (t["lstrip"] or t["rstrip"] or t["normalized"] or t["single_word"])}
+    by_rank = (model["type"] == "BPE" and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
+               and not settings["normalizer"] and not model.get("dropout") and not model.get("ignore_merges")
+               and ids == sorted(set(ids)) and len(ids) == len(merged) == len(vocabulary.keys() - special.keys()) - 256
+               and len(special) == len(settings["added_tokens"]))
+    if not by_rank:
+        return None
+    # Byte-level vocabularies write a printable byte as itself and the others as characters from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("ranked", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """Gives the token ids of a text, as the tokenizer file ``definition`` has them."""
+    ranked = ranked_encoding(definition)
+    whole = functools.cache(lambda: Tokenizer.from_str(definition))  # takes more memory, so only once it is needed
+
+    def encode(text: str) -> np.ndarray:
+        if ranked:
+            try:
+                return ranked.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # it cannot cut up very long runs of white space
+                pass
+        return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
+def _tokenized(batches: Iterator[pa.RecordBatch], definition: str, size: int, end_id: int,
+               with_tokens: bool) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    known = kept(f"tokens of words, {len(definition)}:{hash(definition)}")
+    encode = encoder(definition)
     end, task, seen = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
     for batch in batches:
-        rows: list[tuple] = []
         for low in range(0, batch.num_rows, 256):
-            part = batch.slice(low, 256)
-            units = [word_units(t) if t else [] for t in part.column(1).to_pylist()]
-            new = list(set().union(*units) - known.keys())
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = list(set().union(*units))
-            known.update(zip(new, encode_words(tokenizer, new)))
-            for key, words in zip(part.column(0).to_pylist(), units):
-                tokens = b"".join([*map(known.__getitem__, words), end])
+            part, rows = batch.slice(low, 256), []
+            for key, text in zip(part.column(0).to_pylist(), part.column(1)):
+                text = text.as_py()
+                tokens = (encode(text).astype("<u4").tobytes() if text else b"") + end
                 total = len(tokens) // 4
                 start = 0
                 for piece in range(-(-total // size)):
                     length = size if piece else (total - 1) % size + 1
-                    rows.append((key, piece, start, length, tokens[4 * start:4 * (start + length)], task, seen[length]))
+                    own = tokens[4 * start:4 * (start + length)]
+                    rows.append((key, piece, start, length, zlib.crc32(own), own if with_tokens else None, task, seen[length]))
                     seen[length] += 1
                     start += length
-        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
-        columns = zip(*rows) if rows else [()] * len(types)
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                              ["id", "piece", "start", "length", "tokens", "task", "nth"])
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                  ["id", "piece", "start", "length", "ids_crc32", "tokens", "task", "nth"])
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: int = 2, key: str = "doc_id",
@@ -132,9 +148,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_i
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     pieces = (docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-              .mapInArrow(lambda batches: _tokenized(batches, definition, size, end_id),
-                          "id long, piece int, start long, length long, tokens binary, task int, nth long")
-              .withColumn("ids_crc32", F.crc32("tokens")))
+              .mapInArrow(lambda batches: tidied(_tokenized(batches, definition, size, end_id, with_tokens)),
+                          "id long, piece int, start long, length long, ids_crc32 long, tokens binary, task int, nth long"))
     pieces = stored(pieces if with_tokens else pieces.drop("tokens"), "pieces")
 
     # A piece's rank among its length: those of earlier tasks, then its turn in its own.

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from plant_metrics.llm.nearest import nearest_neighbours
-from plant_metrics.llm.packing import best_fit_plan, pack_documents, word_units
+from plant_metrics.llm.packing import best_fit_plan, encoder, pack_documents, ranked_encoding
 from plant_metrics.llm.pieces import decode_pieces, encode_pieces
 from plant_metrics.llm.sharding import interleaved_shards
 
@@ -62,8 +62,22 @@ def test_plan_is_best_fit():
         assert len(used) == len(room)
 
 
-def test_word_units_join_to_the_text(texts):
-    assert all("".join(word_units(t)) == t for t in texts if t)
+def test_ids_are_those_of_the_tokenizer(texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    assert ranked_encoding(definition)
+    own, whole = encoder(definition), Tokenizer.from_str(definition)
+    every = ["".join(f"a{c}b {c}1 {c} {c}{c}." for c in map(chr, range(low, low + 997)) if not "\ud800" <= c < "\ue000")
+             for low in range(0, 0x110000 - 997, 997)]
+    for text in [*filter(None, texts), *every, " " * 1_000_000 + "x"]:
+        assert own(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_other_tokenizers_are_not_encoded_by_ranks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    assert ranked_encoding(definition) is None
+    assert encoder(definition)("Two words").tolist() == Tokenizer.from_str(definition).encode("Two words", add_special_tokens=False).ids
 
 
 def test_pieces_match_the_library(spark, texts, tmp_path):
