@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plant_metrics.llm.workers import tidied
+
 # n-gram lengths blended in the kernel, and the hashed places their presence is kept in.
 SPECTRUM = (1, 2, 3, 4)
 PLACES = 1 << 15
@@ -123,6 +125,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                                 "score": np.concatenate([np.empty(0), *(s for _, s in parts)])})
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]
-    found = F.pandas_udf(predict, "lang string, score double")(F.col(text)).alias("found_lang")
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from tidied(predict(batches))
+
+    found = F.pandas_udf(judged, "lang string, score double")(F.col(text)).alias("found_lang")
     return docs.select(*kept, found).select(*kept, F.col("found_lang.lang").alias("lang_pred"),
                                             F.col("found_lang.score").alias("lang_score"))

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plant_metrics.llm.workers import tidied
+
 # Kinds in the order in which spans with the same start are listed. The first four
 # have fixed patterns; the next are expanded from cues; the last two are parts of a run of
 # digits that is no card or phone number as a whole.
@@ -160,8 +162,8 @@ def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         anchors = _anchors()
-        for texts in batches:
-            yield pd.Series([[(KINDS[k], s, e) for s, k, e in find_spans(t, anchors)] for t in texts], dtype=object)
+        yield from tidied(pd.Series([[(KINDS[k], s, e) for s, k, e in find_spans(t, anchors)] for t in texts], dtype=object)
+                          for texts in batches)
 
     found = F.pandas_udf(find, "array<struct<kind:string,start:long,end:long>>")
     return docs.withColumn("personal", found(F.col(text)))
@@ -176,8 +178,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     def cover(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         anchors = _anchors()
-        for texts in batches:
-            yield pd.Series([_covered(t, find_spans(t, anchors)) for t in texts], dtype=object)
+        yield from tidied(pd.Series([_covered(t, find_spans(t, anchors)) for t in texts], dtype=object) for texts in batches)
 
     return docs.withColumn(text, F.pandas_udf(cover, "string")(F.col(text)))
 

@@ -6,6 +6,8 @@ import ctypes
 from collections.abc import Iterator
 from typing import Any, TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 
 _KEPT: dict[str, dict[Any, Any]] = {}
@@ -13,6 +15,7 @@ _KEPT: dict[str, dict[Any, Any]] = {}
 
 def give_back() -> None:
     """Return freed memory to the system, where the C library can be told to."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
