@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_metrics.operators.periods import monthly_periods, weekly_periods
-from plant_metrics.plans import audits, breakdowns, calendar, history, reports
+from plant_metrics.plans import audits, breakdowns, calendar, history, orders, overcount, reports
 from plant_metrics.session import fresh_folder
-from plant_metrics.sources import extract, validation
+from plant_metrics.sources import extract, jdbc, validation
 from plant_metrics.sources.parquet import load_tables
 from plant_metrics.streaming import aggregates, ingest
 
@@ -88,6 +88,14 @@ def monthly_metric_matrix(spark: SparkSession, root: str) -> DataFrame:
                                          REPORT_AS_OF)
 
 
+def monthly_report_overcount(spark: SparkSession, root: str) -> DataFrame:
+    return overcount.monthly_report_overcount(load_tables(spark, root), history_months(spark), REPORT_AS_OF)
+
+
+def order_weights_and_times(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_weights_and_times(load_tables(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Series
 # --------------------------------------------------------------------------
@@ -326,6 +334,16 @@ def source_extract(spark: SparkSession, root: str, out_root: str | None = None)
     return extract.source_extract(load_tables(spark, root), out_root)
 
 
+def database_load(spark: SparkSession, root: str, out_root: str | None = None,
+                  properties: dict[str, str] | None = None) -> DataFrame:
+    """Take over all source tables from a database, ``root`` being its JDBC address.
+
+    Returns the control totals of the extracts written.
+    """
+    tables = jdbc.load_jdbc_tables(spark, root, properties=properties)
+    return jdbc.land_tables(tables, out_root or fresh_folder(spark, "extracts"))
+
+
 def source_validation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or fresh_folder(spark, "validation")
     summary, _ = validation.validate_sources(spark, root, out_root)

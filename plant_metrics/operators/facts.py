@@ -34,7 +34,7 @@ VALUE = "decimal(28,8)"
 COUNT = "decimal(9,0)"
 
 
-def _scaled(value: Column, *counts: str) -> Column:
+def scaled(value: Column, *counts: str) -> Column:
     out = value
     for c in counts:
         out = out.cast(VALUE) * F.col(c).cast(COUNT)
@@ -107,13 +107,13 @@ def released_facts(t: Tables, rules: ReportRules = DEFAULT_RULES,
     per_item = (qualifying_demand(t, rules)
                 .join(order_side, "order_id")
                 .groupBy("released_at", "company_item_id", *wc)
-                .agg(F.sum(_scaled(F.col("qty"), "step_pairs")).alias("value"),
+                .agg(F.sum(scaled(F.col("qty"), "step_pairs")).alias("value"),
                      F.sum("step_pairs").alias("rows")))
     stock = release_stock_rows(t, rules, by_wh)
     wh = ["warehouse_id"] if by_wh else []
     return (per_item.join(stock, "company_item_id")
             .groupBy("released_at", *wc, *wh)
-            .agg(F.sum(_scaled(F.col("value"), "stock_rows")).alias("value"),
+            .agg(F.sum(scaled(F.col("value"), "stock_rows")).alias("value"),
                  F.sum(_rows("rows", "stock_rows")).alias("rows")))
 
 
@@ -157,7 +157,7 @@ def consumed_facts(t: Tables, rules: ReportRules = DEFAULT_RULES,
     keys = ["moved_at"] + (["stock_item_id"] if "stock_item_id" in by else []) + keep
     return (per_item.join(stock, "stock_item_id")
             .groupBy(*keys)
-            .agg(F.sum(_scaled(F.col("value"), "stock_rows")).alias("value"),
+            .agg(F.sum(scaled(F.col("value"), "stock_rows")).alias("value"),
                  F.sum(_rows("rows", "stock_rows")).alias("rows")))
 
 
@@ -191,7 +191,7 @@ def shipped_lines(t: Tables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
                     (F.col("qty") * F.col("net_weight")).alias("line_value"))
             .join(items, "commercial_item_id")
             .groupBy("sales_line_id")
-            .agg(F.sum(_scaled(F.col("line_value"), "item_rows")).alias("line_value"),
+            .agg(F.sum(scaled(F.col("line_value"), "item_rows")).alias("line_value"),
                  F.sum("item_rows").alias("item_rows"),
                  F.count(F.lit(1)).alias("sales_rows")))
 
@@ -209,7 +209,7 @@ def shipped_facts(t: Tables, rules: ReportRules = DEFAULT_RULES,
                 .agg(F.count(F.lit(1)).alias("links")))
     return (per_line.join(shipped_lines(t, rules), "sales_line_id")
             .groupBy("closed_at", *by)
-            .agg(F.sum(_scaled(F.col("line_value"), "links")).alias("value"),
+            .agg(F.sum(scaled(F.col("line_value"), "links")).alias("value"),
                  F.sum(_rows("links", "item_rows")).alias("rows")))
 
 
@@ -275,13 +275,13 @@ def project_minutes(t: Tables, rules: ReportRules | None = DEFAULT_RULES, as_of=
              .groupBy("step_id", "order_id").agg(F.count(F.lit(1)).alias("step_rows")))
     per_order = (per_step.join(steps, "step_id")
                  .groupBy("order_id", "month_start")
-                 .agg(F.sum(_scaled(F.col("value"), "step_rows")).alias("value"),
+                 .agg(F.sum(scaled(F.col("value"), "step_rows")).alias("value"),
                       F.sum(_rows("rows", "step_rows")).alias("rows")))
     links = project_links(t, rules, by)
     keep = [c for c in by if c == "order_id" or c in LINK_COLUMNS]
     return (per_order.join(links, "order_id")
             .groupBy("month_start", *keep)
-            .agg(F.sum(_scaled(F.col("value"), "links")).alias("value"),
+            .agg(F.sum(scaled(F.col("value"), "links")).alias("value"),
                  F.sum(_rows("rows", "links")).alias("rows")))
 
 
@@ -294,3 +294,16 @@ def total_minutes(t: Tables, as_of=None, instant_filter: Column | None = None,
     te = entries_until(t, as_of, instant_filter, entries)
     return (te.groupBy(month_start(F.col("logged_at")).alias("month_start"))
             .agg(F.sum("minutes").alias("value"), F.count(F.lit(1)).alias("rows")))
+
+
+def links_per_step(t: Tables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """How often the project hours count a time entry on each step: ``(step_id, links)``."""
+    steps = t.routing_step.where(F.col("order_id").isNotNull()).select("step_id", "order_id")
+    return (steps.join(project_links(t, rules), "order_id")
+            .groupBy("step_id").agg(F.sum("links").alias("links")))
+
+
+def month_minutes(per_step: DataFrame, links: DataFrame) -> DataFrame:
+    """Total and project minutes per month, ``(month_start, total, project)``, from one reading of the entries."""
+    return (per_step.join(links, "step_id", "left").groupBy("month_start")
+            .agg(F.sum("value").alias("total"), F.sum(scaled(F.col("value"), "links")).alias("project")))

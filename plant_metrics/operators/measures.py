@@ -52,6 +52,12 @@ def hours_per_period(minutes: DataFrame, periods: PeriodSet, name: str,
             .agg(minutes_to_hours(F.sum("value")).alias(name)))
 
 
+def both_hours_per_period(minutes: DataFrame, periods: PeriodSet) -> DataFrame:
+    """``(period_start, total_hours, project_hours)`` from the total and project minutes of each month."""
+    return (assign_months(minutes, periods).groupBy("period_start")
+            .agg(minutes_to_hours(F.sum("total")).alias("total_hours"), minutes_to_hours(F.sum("project")).alias("project_hours")))
+
+
 def with_all_periods(periods: PeriodSet, measures: Sequence[DataFrame],
                      names: Sequence[str]) -> DataFrame:
     """Every period, left-joined to each per-period measure, zeros where absent."""

@@ -15,6 +15,7 @@ overlapping periods, and lets the date-range filter reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,14 +76,33 @@ def period_days(periods: DataFrame) -> DataFrame:
                     F.explode(F.sequence("period_start", "period_end")).alias("day_date")))
 
 
+def _local_facts(rows) -> dict:
+    """What a :class:`PeriodSet` needs to know of periods that are on the driver."""
+    lengths = [(end - start).days for start, end in rows]
+    starts = Counter(start for start, _ in rows)
+    return {"lo": min(starts, default=None), "hi": max((end for _, end in rows), default=None), "n": len(rows),
+            "days": sum(lengths) + len(lengths), "shortest": min(lengths, default=None),
+            "repeated": min((start for start, n in starts.items() if n > 1), default=None)}
+
+
+def _facts(periods: DataFrame) -> dict:
+    """The same of any number of periods, in one aggregate."""
+    length = F.datediff("period_end", "period_start")
+    return periods.groupBy("period_start").agg(
+        F.count(F.lit(1)).alias("n"), F.max("period_end").alias("hi"), F.sum(length + 1).alias("days"), F.min(length).alias("shortest"),
+    ).agg(F.min("period_start").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"), F.sum("days").alias("days"),
+          F.min("shortest").alias("shortest"), F.min(F.when(F.col("n") > 1, F.col("period_start"))).alias("repeated"),
+          ).first().asDict()
+
+
 class PeriodSet:
     """A set of report periods with the facts about it that plans need.
 
     Built once per report. The periods are fixed first, so that a report may write
     what its periods were derived from: up to ``BROADCAST_CALENDAR_ROWS`` of them as
-    local rows, more in the session's checkpoint folder. One aggregate then gives the
-    overall bounds (used as literal scan filters, so pushdown survives) and the number
-    of calendar days (the proven size of the broadcast calendar).
+    local rows, more in the session's checkpoint folder. Their overall bounds are used
+    as literal scan filters, so pushdown survives; the number of calendar days is the
+    proven size of the broadcast calendar.
 
     Every period gives one row, keyed by its start: two periods with one start, and a
     period that ends before it starts, are errors.
@@ -94,23 +114,18 @@ class PeriodSet:
         head = typed.take(BROADCAST_CALENDAR_ROWS + 1)
         if len(head) <= BROADCAST_CALENDAR_ROWS:
             self.periods = typed.sparkSession.createDataFrame(head, PERIOD_SCHEMA)
+            facts = _local_facts(head)
         else:
             checkpoint_root(typed.sparkSession)
             self.periods = typed.checkpoint()
-        length = F.datediff("period_end", "period_start")
-        row = self.periods.groupBy("period_start").agg(
-            F.count(F.lit(1)).alias("n"), F.max("period_end").alias("hi"), F.sum(length + 1).alias("days"),
-            F.min(length).alias("shortest"),
-        ).agg(F.min("period_start").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"), F.sum("days").alias("days"),
-              F.min("shortest").alias("shortest"), F.min(F.when(F.col("n") > 1, F.col("period_start"))).alias("repeated"),
-              ).first()
-        if row["repeated"] is not None:
-            raise ValueError(f"more than one period starts on {row['repeated']}")
-        if (row["shortest"] or 0) < 0:
+            facts = _facts(self.periods)
+        if facts["repeated"] is not None:
+            raise ValueError(f"more than one period starts on {facts['repeated']}")
+        if (facts["shortest"] or 0) < 0:
             raise ValueError("a period ends before it starts")
-        self.lo: dt.date | None = row["lo"]
-        self.hi: dt.date | None = row["hi"]
-        self.count, self.days = int(row["n"] or 0), int(row["days"] or 0)
+        self.lo: dt.date | None = facts["lo"]
+        self.hi: dt.date | None = facts["hi"]
+        self.count, self.days = int(facts["n"] or 0), int(facts["days"] or 0)
 
     def calendar(self) -> DataFrame:
         """Period days, broadcast only when the calendar is small."""

@@ -89,8 +89,7 @@ def negative_other_hours_months(t: Tables, periods, as_of,
     """Report months whose project hours exceed their total hours."""
     ps = as_period_set(periods)
     as_of = F.lit(as_of).cast("timestamp_ntz")
-    both = with_all_periods(ps, [reports.project_hours_by_period(t, ps, as_of, rules),
-                                 reports.total_hours_by_period(t, ps, as_of)],
+    both = with_all_periods(ps, [reports.both_hours_by_period(t, ps, as_of, rules)],
                             ["project_hours", "total_hours"])
     return (both.select("period_start", "project_hours", "total_hours",
                         (F.col("total_hours") - F.col("project_hours")).cast(MEASURE).alias("other_hours"))

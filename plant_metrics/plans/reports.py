@@ -16,7 +16,7 @@ from plant_metrics.functions.calendar import report_time, week_label
 from plant_metrics.functions.numeric import zero_if_null
 from plant_metrics.operators import facts as fx
 from plant_metrics.operators.measures import (
-    daily_series, hours_per_period, monthly_hours, weight_per_period, with_all_periods,
+    both_hours_per_period, daily_series, hours_per_period, monthly_hours, weight_per_period, with_all_periods,
 )
 from plant_metrics.operators.periods import PeriodSet, as_period_set
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
@@ -92,6 +92,12 @@ def total_hours_by_period(t: Tables, periods: PeriodSet, as_of) -> DataFrame:
     return hours_per_period(minutes, periods, "total_hours")
 
 
+def both_hours_by_period(t: Tables, periods: PeriodSet, as_of, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Total and project hours of each period's month; the time entries are read once."""
+    minutes = fx.month_minutes(report_minutes(t, periods, as_of), fx.links_per_step(t, rules))
+    return both_hours_per_period(minutes, periods)
+
+
 def project_hours(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Hours on orders linked to the project employee, in each period's month up to ``as_of``."""
     ps = as_period_set(periods)
@@ -107,10 +113,7 @@ def total_hours(t: Tables, periods, as_of=None) -> DataFrame:
 def other_hours(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Total minus project hours per period, each rounded first; may be negative."""
     ps = as_period_set(periods)
-    as_of = _ts(as_of)
-    both = with_all_periods(ps, [total_hours_by_period(t, ps, as_of),
-                                 project_hours_by_period(t, ps, as_of, rules)],
-                            ["total_hours", "project_hours"])
+    both = with_all_periods(ps, [both_hours_by_period(t, ps, _ts(as_of), rules)], ["total_hours", "project_hours"])
     return both.select("period_start", "period_end",
                        (F.col("total_hours") - F.col("project_hours")).cast(MEASURE).alias("other_hours"))
 
@@ -133,12 +136,10 @@ def weekly_report(t: Tables, periods, rules: ReportRules = DEFAULT_RULES) -> Dat
 def monthly_report(t: Tables, periods, as_of=None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The three weights and other, project and total hours for each period (normally a month)."""
     ps = as_period_set(periods)
-    as_of = _ts(as_of)
     rows = with_all_periods(ps, [released_weight_by_period(t, ps, rules),
                                  consumed_weight_by_period(t, ps, rules),
                                  shipped_weight_by_period(t, ps, rules),
-                                 project_hours_by_period(t, ps, as_of, rules),
-                                 total_hours_by_period(t, ps, as_of)],
+                                 both_hours_by_period(t, ps, _ts(as_of), rules)],
                             WEIGHT_METRICS + ("project_hours", "total_hours"))
     return rows.select("period_start", "period_end", *WEIGHT_METRICS,
                        (F.col("total_hours") - F.col("project_hours")).cast(MEASURE).alias("other_hours"),

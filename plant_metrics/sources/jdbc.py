@@ -11,10 +11,12 @@ and report from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plant_metrics.schemas import SOURCE_SCHEMAS, first_column
-from plant_metrics.sources.parquet import Tables
+from plant_metrics.sources.casting import restored
+from plant_metrics.sources.extract import source_extract
+from plant_metrics.sources.parquet import Tables, load_tables
+from plant_metrics.sources.totals import control_totals
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str,
@@ -29,7 +31,7 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str,
 def read_jdbc_table(spark: SparkSession, url: str, table: str, source_name: str | None = None,
                     num_partitions: int = 64, partition_column: str | None = None,
                     properties: dict[str, str] | None = None, fetch_size: int = 10_000) -> DataFrame:
-    """One source table from a database, cast to its declared schema.
+    """One source table from a database, with its declared columns and types and unchanged values.
 
     ``table`` is the name in the database; ``source_name`` (default ``table``)
     picks the declared schema.  Columns are matched by declared name.
@@ -47,15 +49,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, source_name: str
     else:
         raw = spark.read.jdbc(url, table, column=column, lowerBound=lo, upperBound=hi + 1,
                               numPartitions=num_partitions, properties=props)
-    return typed(raw, name)
-
-
-def typed(raw: DataFrame, name: str) -> DataFrame:
-    """Rows as a database names and types them, in the declared schema of source ``name``."""
-    schema = SOURCE_SCHEMAS[name]
-    lower = {c.lower(): c for c in raw.columns}
-    return raw.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name)
-                        for f in schema.fields])
+    return restored(raw, name)
 
 
 def load_jdbc_tables(spark: SparkSession, url: str, table_names: dict[str, str] | None = None,
@@ -65,3 +59,13 @@ def load_jdbc_tables(spark: SparkSession, url: str, table_names: dict[str, str]
     frames = {src: read_jdbc_table(spark, url, db, src, num_partitions, properties=properties)
               for src, db in names.items()}
     return Tables(spark, None, frames)
+
+
+def land_tables(t: Tables, out_root: str) -> DataFrame:
+    """Write every table as a typed extract under ``out_root``; returns the control totals of what was written.
+
+    Compare them with the totals of the source to see that nothing was lost, rounded or
+    shifted on the way.
+    """
+    source_extract(t, out_root)
+    return control_totals(load_tables(t.spark, out_root))

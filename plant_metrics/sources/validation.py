@@ -16,18 +16,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plant_metrics.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from plant_metrics.sources.casting import misfit
 from plant_metrics.sources.parquet import table_path
 
 QUARANTINE_SCHEMA = "table_name string, reason string, record string"
 
 
-# Holds every declared number with places to spare, to compare values before and after a cast.
-EXACT = "decimal(38,18)"
-
-
 def _reason(raw: DataFrame, table: str) -> Column:
     """The first rule a row breaks, or null when it is valid."""
     schema = SOURCE_SCHEMAS[table]
@@ -42,12 +38,7 @@ def _reason(raw: DataFrame, table: str) -> Column:
         if field.name not in present:
             checks.append((F.lit(True), f"missing column {field.name}"))
             continue
-        value = F.col(field.name)
-        typed = value.try_cast(field.dataType)
-        misfit = typed.isNull()
-        if isinstance(field.dataType, T.NumericType):  # a cast may also drop places
-            misfit = misfit | ~value.try_cast(EXACT).eqNullSafe(typed.cast(EXACT))
-        checks.append((value.isNotNull() & misfit,
+        checks.append((misfit(F.col(field.name), field.dataType),
                        f"bad {field.dataType.simpleString()} in {field.name}"))
     reason = F.lit(None).cast("string")
     for cond, text in reversed(checks):

@@ -45,3 +45,9 @@ def test_movements_are_summed_before_the_item_shuffle(spark, root):
     scan = next(i for i, line in enumerate(lines) if "stock_movement" in line and "FileScan" in line)
     above = "\n".join(lines[max(0, scan - 6):scan])
     assert "HashAggregate(keys=[stock_item_id" in above and "partial_sum" in above
+
+
+@pytest.mark.parametrize("name", ["monthly_report", "other_hours", "negative_other_hours_months"])
+def test_time_entries_are_read_once(spark, root, name):
+    plan = _plan(getattr(jobs, name)(spark, root))
+    assert sum("FileScan" in line and "time_entry" in line for line in plan.splitlines()) == 1
