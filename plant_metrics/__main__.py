@@ -15,6 +15,10 @@ from plant_metrics import jobs
 from plant_metrics.session import build_session
 
 
+# Arguments that only some jobs take.
+OPTIONS = ("weekly_path", "monthly_path", "as_of", "weeks", "months", "spreadsheets", "store", "before")
+
+
 def available_jobs() -> dict:
     """Every public job of :mod:`plant_metrics.jobs` taking (spark, root)."""
     out = {}
@@ -37,6 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--weekly-history", dest="weekly_path", help="lasting weekly history, for jobs that keep one")
     parser.add_argument("--monthly-history", dest="monthly_path", help="the same for the monthly history")
     parser.add_argument("--as-of", dest="as_of", help="run time, such as '2027-01-04 08:00:00', for jobs that take one")
+    parser.add_argument("--week", dest="weeks", action="append", metavar="MONDAY", help="a week to store instead of the run time's own; repeatable")
+    parser.add_argument("--month", dest="months", action="append", metavar="DAY", help="a month to store, by a day in it; repeatable")
+    parser.add_argument("--spreadsheets", help="folder for CSV files of the histories, for jobs that write them")
+    parser.add_argument("--store", help="lasting store of report versions, for jobs that keep one")
+    parser.add_argument("--before", help="folder of the extracts that the last run saw, for jobs that compare")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -48,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give a job and a folder; jobs: {', '.join(sorted(found))}")
 
     takes = inspect.signature(found[args.job]).parameters
-    given = {k: getattr(args, k) for k in ("weekly_path", "monthly_path", "as_of") if getattr(args, k)}
+    given = {k: getattr(args, k) for k in OPTIONS if getattr(args, k)}
     if unused := given.keys() - takes.keys():
         parser.error(f"{args.job} does not take {', '.join(sorted(unused))}")
 

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plant_metrics.operators.periods import monthly_periods, weekly_periods
-from plant_metrics.plans import audits, breakdowns, calendar, history, orders, overcount, reports
+from plant_metrics.operators.periods import (
+    calendar_months, monthly_periods, periods_from_rows, weekly_periods, work_weeks,
+)
+from plant_metrics.plans import audits, breakdowns, calendar, history, orders, overcount, reports, revisions
+from plant_metrics.schemas import MONTHLY_METRICS, WEIGHT_METRICS
 from plant_metrics.session import fresh_folder
 from plant_metrics.sources import extract, jdbc, validation
 from plant_metrics.sources.parquet import load_tables
@@ -299,21 +302,42 @@ def refresh_reports(spark: SparkSession, root: str, weekly_path: str | None = No
 
 
 def scheduled_report_run(spark: SparkSession, root: str, weekly_path: str | None = None,
-                         monthly_path: str | None = None, as_of=None) -> DataFrame:
+                         monthly_path: str | None = None, as_of=None, weeks=None, months=None,
+                         spreadsheets: str | None = None) -> DataFrame:
     """Both report histories after a scheduled run at ``as_of``.
 
     A run stores its work week and, on days 1-7, the month before; what earlier runs
-    stored stays. Without ``as_of``, the last two weekly runs of the plant's history
-    are made, one after the other.
+    stored stays. ``weeks`` (their Mondays) and ``months`` (any day in them) name the
+    periods to store instead; with only one of them, the other history stays as it is.
+    Without ``as_of``, the last two weekly runs of the plant's history are made, one
+    after the other. Both histories are also written as CSV under ``spreadsheets``
+    (default: a new folder): ``weekly`` and ``monthly``.
     """
     weekly_path, monthly_path = _history_paths(spark, weekly_path, monthly_path)
     t = load_tables(spark, root)
-    for run_time in [as_of] if as_of else [LAST_RUN_OF_HISTORY, REPORT_AS_OF]:
-        weekly = history.weekly_refresh(t, weekly_path, run_time)
-        monthly = history.monthly_refresh(t, monthly_path, run_time)
+    chosen = bool(weeks or months)
+    of_weeks = periods_from_rows(spark, work_weeks(weeks or [])) if chosen else None
+    of_months = periods_from_rows(spark, calendar_months(months or [])) if chosen else None
+    for run_time in [as_of or REPORT_AS_OF] if as_of or chosen else [LAST_RUN_OF_HISTORY, REPORT_AS_OF]:
+        weekly = history.weekly_refresh(t, weekly_path, run_time, weeks=of_weeks)
+        monthly = history.monthly_refresh(t, monthly_path, run_time, months=of_months)
+    spreadsheets = spreadsheets or fresh_folder(spark, "spreadsheets")
+    history.export_csv(weekly, f"{spreadsheets}/weekly", ["label", *WEIGHT_METRICS])
+    history.export_csv(monthly, f"{spreadsheets}/monthly", MONTHLY_METRICS)
     return history.as_report_rows(weekly, monthly)
 
 
+def report_revisions(spark: SparkSession, root: str, store: str | None = None, before: str | None = None,
+                     as_of=REPORT_AS_OF) -> DataFrame:
+    """Every version of each report row, after storing what is new or has changed.
+
+    ``before`` is the folder of extracts that the last run saw; only periods that its
+    differences from ``root`` can affect are computed again. Without it, all are.
+    """
+    return revisions.revise(load_tables(spark, root), store or fresh_folder(spark, "revisions"), history_weeks(spark),
+                            history_months(spark), as_of, load_tables(spark, before) if before else None)
+
+
 def weekly_report_as_run(spark: SparkSession, root: str) -> DataFrame:
     return history.weekly_report_as_run(load_tables(spark, root), history_weeks(spark))
 

@@ -69,6 +69,20 @@ def periods_from_rows(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(data, PERIOD_SCHEMA)
 
 
+def work_weeks(mondays) -> list[tuple[dt.date, dt.date]]:
+    """Monday and Friday of each week given by its Monday."""
+    days = sorted({_date(d) for d in mondays})
+    if wrong := [d for d in days if d.weekday()]:
+        raise ValueError(f"{wrong[0]} is not a Monday")
+    return [(d, d + dt.timedelta(days=4)) for d in days]
+
+
+def calendar_months(days) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each calendar month given by a day in it."""
+    firsts = sorted({_date(d).replace(day=1) for d in days})
+    return [(d, (d + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)) for d in firsts]
+
+
 def period_days(periods: DataFrame) -> DataFrame:
     """Each period expanded into its calendar days: ``(day_date, period_start, period_end)``."""
     return (periods

@@ -70,13 +70,13 @@ def stored_rows(spark: SparkSession, path: str, periods: PeriodSet, schema=WEEKL
     return read_history(spark, path, schema).join(keys, "period_start", "left_semi")
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
+def export_csv(rows: DataFrame, path: str, columns=None) -> None:
     """A history (or any report) as one CSV file with a header, for spreadsheet users.
 
     Rows are sorted by period; the whole history is small (one row per period),
-    so it is gathered into a single file.
+    so it is gathered into a single file. ``columns`` picks what the file holds.
     """
-    (rows.orderBy("period_start").coalesce(1)
+    (rows.orderBy("period_start").coalesce(1).select(*(columns or rows.columns))
      .write.mode("overwrite").option("header", True).csv(path))
 
 
@@ -129,21 +129,25 @@ def _single_period(spark: SparkSession, start_col, end_col, as_of) -> DataFrame:
     return spark.range(1).select(start_col(day).alias("period_start"), end_col(day).alias("period_end"))
 
 
-def weekly_refresh(t: Tables, history_path: str, as_of, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Compute the work week of ``as_of`` and upsert its row; returns the history afterwards."""
+def weekly_refresh(t: Tables, history_path: str, as_of, rules: ReportRules = DEFAULT_RULES,
+                   weeks: DataFrame | None = None) -> DataFrame:
+    """Upsert the row of the work week of ``as_of``, or of ``weeks``; returns the history afterwards."""
     spark = t.spark
-    week = _single_period(spark, cal.work_week_start, cal.work_week_end, as_of)
-    write_weekly(reports.weekly_report(t, week, rules), history_path)
+    if weeks is None:
+        weeks = _single_period(spark, cal.work_week_start, cal.work_week_end, as_of)
+    write_weekly(reports.weekly_report(t, weeks, rules), history_path)
     return read_history(spark, history_path, WEEKLY_REPORT)
 
 
-def monthly_refresh(t: Tables, history_path: str, as_of, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """On days 1-7, upsert the previous month's row; returns the history afterwards."""
+def monthly_refresh(t: Tables, history_path: str, as_of, rules: ReportRules = DEFAULT_RULES,
+                    months: DataFrame | None = None) -> DataFrame:
+    """Upsert the rows of ``months``, or on days 1-7 that of the month before; returns the history afterwards."""
     spark = t.spark
     day = _as_of_date(as_of)
-    if rules.month_close_first_day <= day.day <= rules.month_close_last_day:
-        month = _single_period(spark, cal.previous_month_start, cal.previous_month_end, as_of)
-        write_monthly(reports.monthly_report(t, month, as_of, rules), history_path)
+    if months is None and rules.month_close_first_day <= day.day <= rules.month_close_last_day:
+        months = _single_period(spark, cal.previous_month_start, cal.previous_month_end, as_of)
+    if months is not None:
+        write_monthly(reports.monthly_report(t, months, as_of, rules), history_path)
     return read_history(spark, history_path, MONTHLY_REPORT)
 
 

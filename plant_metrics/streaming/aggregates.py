@@ -12,11 +12,14 @@ writes them under its batch id in a keyed result table; replaying a batch
 after a failure rewrites the same folder, so results are exactly-once.  The
 current value of a key is its row from the latest batch.  Rounding is
 applied on read, to the exact total, so the series equal the batch queries.
+Every ``COMPACT_AFTER`` batches their latest totals are brought together, so a
+reader opens a bounded number of files however long the stream has run.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +32,14 @@ from plant_metrics.plans import history
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
 from plant_metrics.schemas import MEASURE, WEIGHT_METRICS
 from plant_metrics.sources.parquet import Tables
+from plant_metrics.versions import VersionLog
 
 KEYS = ("metric", "instant")
 # Exact totals are stored at this type whatever the metric.
 TOTAL = "decimal(38,8)"
+TOTALS = f"metric string, instant timestamp_ntz, total {TOTAL}, rows bigint"
+# Batches whose changes are read one by one before they are brought together.
+COMPACT_AFTER = 50
 
 
 # --------------------------------------------------------------------------
@@ -113,21 +120,46 @@ def write_changes(changes: DataFrame, result_path: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(batch_folder(result_path, batch_id)))
 
 
-def current_totals(spark: SparkSession, result_path: str, instant_filter=None) -> DataFrame:
-    """The latest total of every key in a keyed result table (optionally of some instants)."""
-    try:
-        log = spark.read.schema(
-            "metric string, instant timestamp_ntz, total decimal(38,8), rows bigint, batch_id bigint"
-        ).parquet(result_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame(
-            [], "metric string, instant timestamp_ntz, total decimal(38,8), rows bigint")
+def compacted(spark: SparkSession, result_path: str) -> VersionLog:
+    """Where the totals of many batches are kept as one table."""
+    return VersionLog(spark, f"{result_path}/_compacted")
+
+
+def compact(spark: SparkSession, result_path: str, before: int) -> None:
+    """Bring the latest totals of all batches earlier than ``before`` into one table.
+
+    Readers switch to it in one step, so a stop at any time changes nothing, and a later
+    run compacts again. The batches' own folders stay.
+    """
+    log = compacted(spark, result_path)
+    base = log.latest()
+    folder = log.new_folder("totals")
+    current_totals(spark, result_path, before=before).write.parquet(folder)
+    log.switch(base, {"totals": [folder]}, before=before)
+
+
+def current_totals(spark: SparkSession, result_path: str, instant_filter=None, before: int | None = None) -> DataFrame:
+    """The latest total of every key in a keyed result table.
+
+    ``instant_filter`` restricts the instants, ``before`` the batches. Only batches that
+    are not yet compacted are read one by one.
+    """
+    log = compacted(spark, result_path)
+    base = log.latest()
+    done = base.facts.get("before", 0)
+    numbers = [int(n.removeprefix("batch_id=")) for n in log.folders(result_path) if n.startswith("batch_id=")]
+    parts = [spark.read.schema(TOTALS).parquet(*folders).withColumn("batch_id", F.lit(done - 1).cast("bigint"))
+             for folders in base.tables.values()]
+    recent = [batch_folder(result_path, n) for n in numbers if n >= done and (before is None or n < before)]
+    if recent:
+        parts.append(spark.read.schema(f"{TOTALS}, batch_id bigint").option("basePath", result_path).parquet(*recent))
+    if not parts:
+        return spark.createDataFrame([], TOTALS)
+    totals = reduce(DataFrame.unionByName, parts)
     if instant_filter is not None:
-        log = log.where(instant_filter)
+        totals = totals.where(instant_filter)
     latest = F.max_by(F.struct("total", "rows"), "batch_id")
-    return (log.groupBy(*KEYS).agg(latest.alias("_last"))
+    return (totals.groupBy(*KEYS).agg(latest.alias("_last"))
             .select(*KEYS, F.col("_last.total").alias("total"), F.col("_last.rows").alias("rows")))
 
 
@@ -135,8 +167,13 @@ def run_keyed(facts: DataFrame, result_path: str, checkpoint: str, on_batch=None
               available_now: bool = True):
     """Start the streaming aggregation that maintains a keyed result table."""
 
+    spark = facts.sparkSession
+
     def handle(changes: DataFrame, batch_id: int) -> None:
         write_changes(changes, result_path, batch_id)
+        # This batch may run again after a failure; those before it are final.
+        if batch_id - compacted(spark, result_path).latest().facts.get("before", 0) >= COMPACT_AFTER:
+            compact(spark, result_path, batch_id)
         if on_batch is not None:
             on_batch(changes, batch_id)
 

@@ -113,3 +113,22 @@ def test_csv_export_and_kept_labels(spark, scratch):
         ("2024-03-25", "25/03/24 - 29/03/24", "25.02")]
     labels = spark.createDataFrame([(dt.date(2024, 3, 25), "Easter week")], "period_start date, label string")
     assert history.with_labels(stored, labels).first().kept_label == "Easter week"
+
+
+def test_command_line_stores_chosen_periods_and_writes_spreadsheets(spark, data_dir, scratch, capsys):
+    from plant_metrics.__main__ import main
+
+    places = ["--weekly-history", f"{scratch}/w", "--monthly-history", f"{scratch}/m", "--spreadsheets", f"{scratch}/csv"]
+    root = f"{data_dir}/sf0.001"
+    main(["scheduled_report_run", root, "--as-of", "2026-12-28 08:00:00", *places])
+    main(["scheduled_report_run", root, "--week", "2026-03-02", "--month", "2026-02-15", "--month", "2025-12-01", *places])
+    weeks = history.read_history(spark, f"{scratch}/w").collect()
+    assert {r.period_start for r in weeks} == {dt.date(2026, 3, 2), dt.date(2026, 12, 21)}
+    months = history.read_history(spark, f"{scratch}/m", MONTHLY_REPORT).collect()
+    assert {(r.period_start, r.period_end.day) for r in months} == {(dt.date(2025, 12, 1), 31), (dt.date(2026, 2, 1), 28)}
+    weekly = spark.read.option("header", True).csv(f"{scratch}/csv/weekly")
+    assert weekly.columns == ["label", "released_weight", "consumed_weight", "shipped_weight"]
+    assert [r.label for r in weekly.collect()] == ["02/03/26 - 06/03/26", "21/12/26 - 25/12/26"]
+    monthly = spark.read.option("header", True).csv(f"{scratch}/csv/monthly")
+    assert monthly.columns == ["released_weight", "consumed_weight", "shipped_weight", "other_hours", "project_hours", "total_hours"]
+    assert [D(r.total_hours) for r in monthly.collect()] == [r.total_hours for r in sorted(months)]

@@ -1,13 +1,17 @@
 """Streams stopped and restarted from their checkpoints end equal to the batch queries."""
 
 import os
+import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from plant_rows import normalized
 from plant_metrics.plans import reports
 from plant_metrics.sources.parquet import load_tables, read_table
 from plant_metrics.streaming import aggregates, ingest
+from plant_metrics.versions import VersionLog
 
 
 def _land(df, landing, name):
@@ -112,3 +116,49 @@ def test_weekly_report_stream_restart_equals_batch(spark, data_dir, scratch):
     got = normalized(history.read_history(spark, f"{scratch}/weekly").collect())
     assert got == normalized(reports.weekly_report(t, weeks).collect())
     assert len(got) == 53
+
+
+def test_totals_stay_right_when_compaction_is_stopped(spark, data_dir, scratch, monkeypatch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land_in_pieces(spark, data_dir, "stock_movement", landing, pieces=6)
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    monkeypatch.setattr(aggregates, "COMPACT_AFTER", 2)
+    switch, calls = VersionLog.switch, []
+
+    def stopped_once(log, *args, **facts):
+        calls.append(facts)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return switch(log, *args, **facts)
+
+    monkeypatch.setattr(VersionLog, "switch", stopped_once)
+
+    def run():
+        stream = ingest.source_stream(spark, landing, "stock_movement", "stock_movement-*.parquet", 1)
+        aggregates.run_keyed(aggregates.consumed_stream_facts(stream, t), f"{scratch}/totals", f"{scratch}/ck").awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run()
+    assert aggregates.current_totals(spark, f"{scratch}/totals").count() > 0
+    run()
+    assert [c["before"] for c in calls] == [2, 4, 4]
+    totals = aggregates.current_totals(spark, f"{scratch}/totals")
+    assert normalized(aggregates.daily_from_totals(totals).collect()) == normalized(reports.consumed_weight_daily(t).collect())
+
+
+def test_files_read_stay_bounded_over_many_batches(spark, scratch):
+    path, read = f"{scratch}/totals", []
+    for n in range(260):
+        changes = f"{scratch}/changes-{n % 5}"
+        if n < 5:
+            rows = spark.sql(f"SELECT 'm' AS metric, timestamp_ntz'2024-01-01' + make_dt_interval({n}) AS instant, {n} AS total, 1 AS rows")
+            aggregates.write_changes(rows.coalesce(1), changes, 0)
+        shutil.copytree(aggregates.batch_folder(changes, 0), aggregates.batch_folder(path, n))
+        if n % aggregates.COMPACT_AFTER == 0 and n:
+            aggregates.compact(spark, path, n)
+            read.append(len(aggregates.current_totals(spark, path).inputFiles()))
+    assert max(read) <= min(read) + 10 and len(read) == 5
+    found = aggregates.current_totals(spark, path)
+    assert len(found.inputFiles()) <= aggregates.COMPACT_AFTER + 10
+    assert sorted((r.instant.day, int(r.total)) for r in found.collect()) == [(n + 1, n) for n in range(5)]
