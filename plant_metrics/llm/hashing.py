@@ -40,7 +40,7 @@ class StretchHashes:
     """
 
     def __init__(self, data: np.ndarray, seed: int = 1) -> None:
-        size = 1 << max(21, len(data).bit_length())  # one size for nearly all texts, so the tables are shared
+        size = 1 << max(16, len(data).bit_length())  # few sizes, so most texts share their tables
         self._back = _powers(_BACK, size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_byte_values(seed)[data] * _powers(_STEP, size)[:len(data)], out=self._sums[1:])

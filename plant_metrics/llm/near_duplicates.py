@@ -177,8 +177,9 @@ def _confirmed(group: pd.DataFrame, like: Similarity) -> pd.DataFrame:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(ids), len(ids)), np.float32)
-    width = max(1024, 8_000_000 // len(ids))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = min(columns, max(1024, 8_000_000 // len(ids)))
+    for low in range(0, columns, width or 1):
         here = slice(*np.searchsorted(column, [low, low + width]))
         has = np.zeros((len(ids), width), np.float32)
         has[owner[here], column[here] - low] = 1
