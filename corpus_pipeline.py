@@ -13,15 +13,30 @@ from plant_metrics.llm.personal_data import redact
 from plant_metrics.llm.repeats import without_repeats
 from plant_metrics.llm.storage import stored
 
+TEXTS_PER_BATCH = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """From now on, hand at most ``TEXTS_PER_BATCH`` rows at once to Python workers.
+
+    Every stage asks for it: Spark's own 10,000 rows of text fill several times their
+    size in each worker and beside it in the JVM.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, unique and rising with ``doc_id``; null ids come last.
+    """``docs`` with ``row_key``, unique: the ``doc_id`` where one row alone has it.
 
-    Ids may be missing or stand on several rows, so all later stages go by this key. It
-    holds once the result is written.
+    Ids may be missing or stand on several rows, so all later stages go by this key.
+    Rows with such ids come after all others. The key holds once the result is written.
     """
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    return docs.orderBy(F.col("doc_id").asc_nulls_last(), content).withColumn("row_key", F.monotonically_increasing_id())
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    last = docs.agg(F.max("doc_id")).first()[0] or 0
+    unclear = stored(ids.where("n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("of_id"), F.lit(True).alias("unclear")), "unclear_ids")
+    return (docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("of_id")), "left")
+            .withColumn("row_key", F.when(F.col("unclear"), F.monotonically_increasing_id() + (last + 1)).otherwise(F.col("doc_id")))
+            .select(*docs.columns, "row_key"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,6 +44,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Where no document names a language, none can be learned: ``lang`` stays missing.
     """
+    in_small_batches(spark)
     model = fit_languages(docs)
     if not model.languages:
         return numbered(docs).where(F.col("text").rlike(r"\p{L}"))
@@ -38,12 +54,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document, by id, of every group of near duplicates."""
+    in_small_batches(spark)
     kept = near_duplicates(docs, key="row_key").where("kept").select("row_key")
     return docs.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents hold; those left empty go."""
+    in_small_batches(spark)
     kept = without_repeats(docs, key="row_key", as_text=True).select("row_key", "kept_text", "n_removed")
     cut = docs.drop("text", "n_chars").join(kept, "row_key").withColumnRenamed("kept_text", "text")
     return (cut.withColumn("n_chars", F.length("text").cast("long")).where((F.length("text") > 0) | (F.col("n_removed") == 0))
@@ -52,11 +70,13 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and credentials replaced by marks."""
+    in_small_batches(spark)
     return redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences of 1024 tokens."""
+    in_small_batches(spark)
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
