@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plant_metrics.operators.periods import (
     calendar_months, monthly_periods, periods_from_rows, weekly_periods, work_weeks,
 )
-from plant_metrics.plans import audits, breakdowns, calendar, history, orders, overcount, reports, revisions
+from plant_metrics.plans import audits, breakdowns, calendar, history, materials, orders, overcount, reports, revisions
 from plant_metrics.schemas import MONTHLY_METRICS, WEIGHT_METRICS
 from plant_metrics.session import fresh_folder
 from plant_metrics.sources import extract, jdbc, validation
@@ -95,6 +95,10 @@ def monthly_report_overcount(spark: SparkSession, root: str) -> DataFrame:
     return overcount.monthly_report_overcount(load_tables(spark, root), history_months(spark), REPORT_AS_OF)
 
 
+def material_balance_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return materials.material_balance_monthly(load_tables(spark, root))
+
+
 def order_weights_and_times(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_weights_and_times(load_tables(spark, root))
 

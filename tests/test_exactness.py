@@ -10,7 +10,7 @@ from plant_metrics.operators import facts as fx
 from plant_metrics.operators import periods
 from plant_metrics.plans import reports
 from plant_metrics.schemas import SOURCE_SCHEMAS
-from plant_metrics.sources import extract, jdbc, validation
+from plant_metrics.sources import casting, extract, validation
 from plant_rows import D, T, make_tables
 
 
@@ -61,7 +61,7 @@ def test_database_rows_take_the_declared_schema(spark):
     rows = spark.createDataFrame(GOLDEN["stock_movement"], source)
     named = rows.select(*[F.col(f.name).cast("decimal(38,10)" if "bigint" in f.dataType.simpleString() else f.dataType)
                           .alias(f.name.upper()) for f in reversed(source.fields)])
-    typed = jdbc.typed(named, "stock_movement")
+    typed = casting.restored(named, "stock_movement")
     assert [(f.name, f.dataType) for f in typed.schema] == [(f.name, f.dataType) for f in source]
     assert sorted(map(tuple, typed.collect())) == sorted(GOLDEN["stock_movement"])
 
