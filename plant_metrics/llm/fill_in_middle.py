@@ -123,21 +123,23 @@ def fill_in_middle(docs: DataFrame, key: str = "doc_id", text: str = "text", see
     whole = F.coalesce(F.col(text), F.lit(""))
     cut = F.arrow_udf(_cut, "n long, start long, end long")(whole, first, second)
 
-    marked = whole.contains(PREFIX) | whole.contains(SUFFIX) | whole.contains(MIDDLE)
-    form = (F.when((whole == "") | marked | (third % 100 >= percent), PLAIN)
+    has_mark = whole.contains(PREFIX) | whole.contains(SUFFIX) | whole.contains(MIDDLE)
+    form = (F.when((whole == "") | has_mark | (third % 100 >= percent), PLAIN)
             .when(fourth % 100 < suffix_first_percent, SUFFIX_FIRST).otherwise(PREFIX_FIRST))
 
     def part(low: Column, high: Column) -> Column:
-        return F.substring(whole.cast("binary"), (low + 1).cast("int"), (high - low).cast("int")).cast("string")
-
-    parts = docs.select(*kept, cut.alias("_cut"), form.alias("_form")).select(
-        *kept, "_cut", "_form", part(F.lit(0), F.col("_cut.start")).alias("_prefix"),
-        part(F.col("_cut.start"), F.col("_cut.end")).alias("_middle"),
-        part(F.col("_cut.end"), F.octet_length(whole)).alias("_suffix"))
-    form, prefix, middle, suffix = (F.col(c) for c in ("_form", "_prefix", "_middle", "_suffix"))
+        return F.substring(F.col("whole").cast("binary"), (low + 1).cast("int"), (high - low).cast("int")).cast("string")
+
+    # The input's columns travel as one, so that no name of theirs can clash.
+    marked = docs.select(F.struct(*kept).alias("row"), whole.alias("whole"), cut.alias("cut"), form.alias("form"))
+    whole = F.col("whole")
+    parts = marked.select("row", "whole", "cut", "form", part(F.lit(0), F.col("cut.start")).alias("prefix"),
+                          part(F.col("cut.start"), F.col("cut.end")).alias("middle"),
+                          part(F.col("cut.end"), F.octet_length(whole)).alias("suffix"))
+    form, prefix, middle, suffix = (F.col(c) for c in ("form", "prefix", "middle", "suffix"))
     rearranged = form != PLAIN
     return parts.select(
-        *kept, F.col("_cut.n").alias("n_units"), form.alias("form"),
+        "row.*", F.col("cut.n").alias("n_units"), form.alias("form"),
         F.when(rearranged, F.length(prefix).cast("long")).alias("prefix_chars"),
         F.when(rearranged, F.length(middle).cast("long")).alias("middle_chars"),
         F.when(form == PLAIN, whole)

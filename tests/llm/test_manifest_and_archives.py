@@ -46,7 +46,7 @@ def test_units_end_where_the_pattern_says():
 def test_every_form_leads_back_to_the_text(spark):
     texts = odd_texts(200) + ["a <M> b", "<<S a", "a < b > c", "P> <P"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(None, "no key", "clash")],
-                                 "doc_id long, text string, form string")
+                                 "doc_id long, text string, form string").withColumns({"whole": F.lit(1), "cut": F.lit(2), "row": F.lit(3)})
     rows = fill_in_middle(docs).withColumn("back", restored(F.col("output"), F.col("form"))).collect()
     assert len(rows) == len(texts) + 1
     assert all(r["back"] == (r["text"] or "") for r in rows)
