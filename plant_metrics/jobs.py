@@ -10,12 +10,14 @@ extracts, streams) put their tables in a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plant_metrics.operators.periods import (
     calendar_months, monthly_periods, periods_from_rows, weekly_periods, work_weeks,
 )
-from plant_metrics.plans import audits, breakdowns, calendar, history, materials, orders, overcount, reports, revisions
+from plant_metrics.plans import audits, breakdowns, calendar, evidence, history, materials, orders, overcount, reports, revisions
 from plant_metrics.schemas import MONTHLY_METRICS, WEIGHT_METRICS
 from plant_metrics.session import fresh_folder
 from plant_metrics.sources import extract, jdbc, validation
@@ -27,6 +29,7 @@ from plant_metrics.streaming import aggregates, ingest
 # run after it (Monday 4 January 2027, 08:00).
 HISTORY_FIRST_MONDAY = "2023-01-02"
 HISTORY_LAST_MONDAY = "2026-12-28"
+HISTORY_FIRST_FRIDAY, HISTORY_LAST_FRIDAY = dt.date(2023, 1, 6), dt.date(2027, 1, 1)
 HISTORY_FIRST_MONTH = "2023-01-01"
 HISTORY_LAST_MONTH = "2026-12-01"
 REPORT_AS_OF = "2027-01-04 08:00:00"
@@ -103,6 +106,18 @@ def order_weights_and_times(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_weights_and_times(load_tables(spark, root))
 
 
+def orders_by_stage_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return orders.orders_by_stage_weekly(load_tables(spark, root), HISTORY_FIRST_FRIDAY, HISTORY_LAST_FRIDAY)
+
+
+def sales_order_book(spark: SparkSession, root: str) -> DataFrame:
+    return orders.sales_order_book(load_tables(spark, root))
+
+
+def report_evidence(spark: SparkSession, root: str) -> DataFrame:
+    return evidence.report_evidence(load_tables(spark, root), history_months(spark), REPORT_AS_OF)
+
+
 # --------------------------------------------------------------------------
 # Series
 # --------------------------------------------------------------------------
