@@ -19,7 +19,7 @@ from plant_metrics.functions.calendar import midnight, month_start
 from plant_metrics.functions.numeric import minutes_to_hours, round2, zero_if_null
 from plant_metrics.operators import facts as fx
 from plant_metrics.operators.measures import instant_series, weight_per_period, with_all_periods
-from plant_metrics.operators.periods import BROADCAST_CALENDAR_ROWS, as_period_set, assign_instants
+from plant_metrics.operators.periods import as_period_set, assign_instants
 from plant_metrics.plans import reports
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
 from plant_metrics.schemas import MEASURE, SOURCE_SCHEMAS, SOURCE_TABLES, WEIGHT_METRICS, first_column
@@ -141,34 +141,24 @@ def week_month_reconciliation(t: Tables, weeks, months, rules: ReportRules = DEF
 def end_bound_cutoff_audit(t: Tables, periods, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Per week and metric: weight on the last day after 00:00 (left out) and the reported value.
 
-    Both come from the same per-instant values, read once up to the day after
-    the last period end.
+    Each per-instant value meets its period once, by the day, and falls on one side of
+    the end bound; the scan reaches to the end of the last period's last day.
     """
     ps = as_period_set(periods)
-    ends = ps.periods.select("period_start", "period_end")
-    if ps.count <= BROADCAST_CALENDAR_ROWS:
-        ends = F.broadcast(ends)
-    reported_parts, excluded = [], []
+    calendar, parts = ps.calendar(), []
     for metric in WEIGHT_METRICS:
-        instant = INSTANT_COLUMNS[metric]
-        col = F.col(instant)
-        within = (ps.instant_filter(col) | (
-            (col > F.lit(ps.hi).cast("timestamp_ntz"))
-            & (col < F.lit(ps.hi).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")))
-        ) if ps.hi is not None else F.lit(False)
-        facts = _metric_facts(t, metric, rules, within)
-        reported_parts.append(weight_per_period(facts, ps, instant, metric))
-        late = (instant_series(facts, instant, name="w")
-                .join(ends, F.to_date(col) == F.col("period_end"))
-                .where(col > midnight(F.col("period_end")))
-                .groupBy("period_start").agg(F.sum("w").alias("excluded"))
-                .withColumn("metric", F.lit(metric)))
-        excluded.append(late)
-    reported = (reports.metric_matrix(with_all_periods(ps, reported_parts, WEIGHT_METRICS), WEIGHT_METRICS)
-                .withColumnRenamed("value", "reported"))
-    return (reported.join(_union(excluded), ["period_start", "metric"], "left")
+        instant = F.col(INSTANT_COLUMNS[metric])
+        day_after = F.date_add(F.lit(ps.hi), 1).cast("timestamp_ntz")
+        facts = _metric_facts(t, metric, rules, ps.instant_filter(instant) | ((instant >= F.lit(ps.hi).cast("timestamp_ntz")) & (instant < day_after)))
+        in_time = instant <= midnight(F.col("period_end"))
+        parts.append(instant_series(facts, INSTANT_COLUMNS[metric], name="w")
+                     .join(calendar, F.to_date(instant) == F.col("day_date")).groupBy("period_start")
+                     .agg(F.sum(F.when(~in_time, F.col("w"))).alias("excluded"), F.sum(F.when(in_time, F.col("w"))).alias("reported"))
+                     .withColumn("metric", F.lit(metric)))
+    every = ps.periods.select("period_start", F.explode(F.lit(list(WEIGHT_METRICS))).alias("metric"))
+    return (every.join(_union(parts), ["period_start", "metric"], "left")
             .select("period_start", "metric", zero_if_null(F.col("excluded")).alias("excluded"),
-                    F.col("reported").cast(MEASURE).alias("reported")))
+                    zero_if_null(F.col("reported")).alias("reported")))
 
 
 # --------------------------------------------------------------------------
@@ -342,17 +332,18 @@ def released_demand_drop_reasons(t: Tables, rules: ReportRules = DEFAULT_RULES)
               .agg(F.max(F.col("released_at").isNotNull().cast("int")).alias("released")))
     routed = fx.release_step_pairs(t, rules).select("order_id", F.lit(True).alias("routed"))
     stocked = fx.release_stock_rows(t, rules).select("company_item_id", F.lit(True).alias("stocked"))
-    d = (t.material_demand.select("order_id", "company_item_id", "item_code", "qty")
-         .join(orders, "order_id", "left")
-         .join(routed, "order_id", "left")
-         .join(stocked, "company_item_id", "left"))
-    reason = (F.when(F.col("released").isNull(), F.lit(DROP_REASONS[0]))
-              .when(F.col("released") == 0, F.lit(DROP_REASONS[1]))
-              .when(F.col("item_code").isNull(), F.lit(DROP_REASONS[2]))
-              .when(F.col("item_code") == F.lit(rules.excluded_item_code), F.lit(DROP_REASONS[3]))
+    of_order = (F.when(F.col("released").isNull(), F.lit(DROP_REASONS[0]))
+                .when(F.col("released") == 0, F.lit(DROP_REASONS[1]))
+                .when(F.col("item_code").isNull(), F.lit(DROP_REASONS[2]))
+                .when(F.col("item_code") == F.lit(rules.excluded_item_code), F.lit(DROP_REASONS[3])))
+    # One row per item and outcome so far meets the item key, which a common material can dominate.
+    per_item = (t.material_demand.select("order_id", "company_item_id", "item_code", "qty")
+                .join(orders, "order_id", "left").join(routed, "order_id", "left")
+                .groupBy("company_item_id", of_order.alias("failed"), "routed")
+                .agg(F.count(F.lit(1)).alias("demand_rows"), F.sum("qty").alias("qty")))
+    reason = (F.when(F.col("failed").isNotNull(), F.col("failed"))
               .when(F.col("stocked").isNull(), F.lit(DROP_REASONS[4]))
               .when(F.col("routed").isNull(), F.lit(DROP_REASONS[5]))
               .otherwise(F.lit(DROP_REASONS[6])))
-    return (d.groupBy(reason.alias("reason"))
-            .agg(F.count(F.lit(1)).alias("demand_rows"),
-                 F.sum("qty").cast("decimal(38,4)").alias("qty")))
+    return (per_item.join(stocked, "company_item_id", "left").groupBy(reason.alias("reason"))
+            .agg(F.sum("demand_rows").alias("demand_rows"), F.sum("qty").cast("decimal(38,4)").alias("qty")))

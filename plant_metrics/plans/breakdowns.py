@@ -51,9 +51,12 @@ def consumed_weight_by_source_warehouse(t: Tables, periods,
 
 def consumed_weight_by_stock_item_monthly(t: Tables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Consumed weight and movement count per calendar month and stock item, rounded once."""
-    facts = fx.consumed_facts(t, rules, by=["stock_item_id"])
-    return (facts.groupBy(month_start(F.col("moved_at")).alias("month_start"), "stock_item_id")
-            .agg(F.sum("rows").alias("rows"), round2(F.sum("value")).alias("consumed_weight")))
+    per_month = (fx.consumption_movements(t, rules)
+                 .groupBy(month_start(F.col("moved_at")).alias("month_start"), "stock_item_id")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("value")))
+    return (per_month.join(fx.consumption_stock_rows(t), "stock_item_id")
+            .select("month_start", "stock_item_id", (F.col("rows") * F.col("stock_rows")).alias("rows"),
+                    round2(fx.scaled(F.col("value"), "stock_rows")).alias("consumed_weight")))
 
 
 def top_consumed_items(t: Tables, top: int = 10, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

@@ -51,3 +51,15 @@ def test_movements_are_summed_before_the_item_shuffle(spark, root):
 def test_time_entries_are_read_once(spark, root, name):
     plan = _plan(getattr(jobs, name)(spark, root))
     assert sum("FileScan" in line and "time_entry" in line for line in plan.splitlines()) == 1
+
+
+def test_cutoff_audit_reads_each_fact_table_once(spark, root):
+    plan = _plan(jobs.end_bound_cutoff_audit(spark, root))
+    for table in ("stock_movement", "shipment", "shipment_line", "material_demand"):
+        assert sum("FileScan" in line and f"/{table}.parquet" in line for line in plan.splitlines()) == 1, table
+
+
+def test_demand_is_summed_before_the_item_shuffle(spark, root):
+    lines = _plan(jobs.released_demand_drop_reasons(spark, root)).splitlines()
+    by_item = [line for line in lines if "Exchange hashpartitioning(company_item_id" in line and "order_id" not in line]
+    assert by_item and any("HashAggregate(keys=[company_item_id" in line and "partial_sum(qty" in line for line in lines)
