@@ -1,9 +1,12 @@
 """The pipeline's stages on rows with repeated and missing ids."""
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
-from plant_metrics.llm.storage import stored
+from plant_metrics.llm.storage import stored, stored_alone
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,3 +44,27 @@ def test_language_follows_the_text(spark):
     docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, t, lang in rows], SCHEMA)
     found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert found == {i: "en" if i % 2 else "de" for i in range(41)}
+
+
+def test_only_results_stay_in_storage(spark):
+    places = []
+
+    def place(df):
+        places.append(os.path.dirname(df.inputFiles()[0].removeprefix("file:")))
+        return df
+
+    def build():
+        inner = place(stored_alone(lambda: place(stored(spark.range(5), "part")).where("id > 1"), "inner"))
+        return inner.where("id > 2")
+
+    kept = place(stored_alone(build, "whole"))
+    assert sorted(r["id"] for r in kept.collect()) == [3, 4]
+    assert [os.path.exists(p) for p in places] == [False, False, True]
+
+    def fails():
+        place(stored(spark.range(5), "part"))
+        raise ValueError("made up for the test")
+
+    with pytest.raises(ValueError):
+        stored_alone(fails, "whole")
+    assert os.path.exists(places[-1])
