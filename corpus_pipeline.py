@@ -11,7 +11,7 @@ from plant_metrics.llm.near_duplicates import near_duplicates
 from plant_metrics.llm.packing import pack_documents
 from plant_metrics.llm.personal_data import redact
 from plant_metrics.llm.repeats import without_repeats
-from plant_metrics.llm.storage import stored
+from plant_metrics.llm.storage import stored, stored_alone
 
 TEXTS_PER_BATCH = 1000
 
@@ -90,8 +90,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents; every stage starts from the files of the one before."""
+    """All stages over the folder's documents; every stage starts from the files of the one before.
+
+    The results of all stages stay in storage; what a stage wrote on the way is removed.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(lambda: stage(spark, docs, sf_dir), name)
     return docs
