@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,12 @@ SIGNATURE = 64
 MISSED = 5e-6
 # Documents per side in one comparison; larger groups are compared block by block.
 BLOCK = 512
+# Bytes of a text that count as one document there; a longer text counts as several.
+TEXT = 8192
 # The same for signatures, whose rows are small: the fewer blocks, the fewer links are found twice.
 SIGNATURE_BLOCK = 4096
+# Signatures that a task holds, and pairs of them that it compares, at a time.
+COMPARED = 50_000
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _SALTS = np.random.default_rng(7).integers(0, 1 << 63, (2, SIGNATURE), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,8 +100,9 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             else:
                 rows.append((0, None, None))
         n, digest, signed = zip(*rows) if rows else ((), (), ())
-        yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                               pa.array(signed, pa.binary())], ["id", "n_shingles", "digest", "signature"])
+        n_bytes = pc.binary_length(batch.column(1)).cast(pa.int64())
+        yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), n_bytes, pa.array(digest, pa.binary()),
+                               pa.array(signed, pa.binary())], ["id", "n_shingles", "n_bytes", "digest", "signature"])
 
 
 def chunk_keys(signatures: np.ndarray, chunks: list[np.ndarray]) -> np.ndarray:
@@ -141,29 +147,57 @@ def in_blocks(members: DataFrame, key: str, size: int) -> DataFrame:
     return members.withColumn("block", block).withColumn("pair", F.explode(met)).drop("block", "n")
 
 
-def _close(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) that join, within each key and pair of blocks, all signatures within ``distance``."""
-    parts = [b for b in batches if b.num_rows]
-    if not parts:
-        return
-    table = pa.Table.from_batches(parts).combine_chunks()
+def text_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (id, component, n_bytes) dealt out by ``in_blocks`` so that the texts of two blocks fit in a task."""
+    weight = F.sum(F.greatest(F.col("n_bytes") / TEXT, F.lit(1)))
+    sized = members.groupBy("component").agg(F.least(weight, F.count("*") * BLOCK).alias("n"))  # no more blocks than texts
+    return in_blocks(members.join(sized, "component"), "component", BLOCK).drop("n_bytes")
+
+
+def _linked(table: pa.Table, distance: int) -> pa.RecordBatch:
+    """Links (a, b) that join, within each key and pair of blocks, all signatures within ``distance``.
+
+    Rows are sorted by key and pair.
+    """
     key, pair, ids = (table.column(c).to_numpy() for c in ("key", "pair", "id"))
-    order = np.lexsort((ids, pair, key))
-    key, pair, ids, signed = key[order], pair[order], ids[order], _matrix(table.column("signature"))[order]
-    first, second, ahead = [], [], np.arange(len(ids))
+    signed = _matrix(table.column("signature"))
+    label, ahead = np.arange(len(ids)), np.arange(len(ids))
     for step in range(1, len(ids)):  # every row against the next, the one after, ... while any shares its group
         ahead = ahead[ahead + step < len(ids)]
         ahead = ahead[(key[ahead] == key[ahead + step]) & (pair[ahead] == pair[ahead + step])]
         if not len(ahead):
             break
-        for some in np.array_split(ahead, len(ahead) // 100_000 + 1):
-            some = some[(signed[some] != signed[some + step]).sum(1) <= distance]
-            first.append(some)
-            second.append(some + step)
-    label = local_labels(len(ids), *(np.concatenate([np.empty(0, np.int64), *x]) for x in (first, second)))
+        apart = ahead[label[ahead] != label[ahead + step]]  # those joined already need no comparison
+        near = np.concatenate([some[(signed[some] != signed[some + step]).sum(1) <= distance]
+                               for some in np.array_split(apart, len(apart) // COMPARED + 1)])
+        if len(near):
+            label = local_labels(len(ids), label[near], label[near + step])[label]
     joined = np.flatnonzero(label != np.arange(len(ids)))
-    links = np.unique(np.stack([ids[joined], ids[label[joined]]], 1), axis=0)
-    yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+    first, second = ids[joined], ids[label[joined]]
+    links = np.unique(np.stack([np.maximum(first, second), np.minimum(first, second)], 1), axis=0)
+    return pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+
+def _close(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """The links of a whole partition, sorted by key and pair, from about ``COMPARED`` rows at a time.
+
+    Only a group that may go on in the next batch is held back, so memory does not grow
+    with the partition.
+    """
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows < COMPARED:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        key, pair = (table.column(c).to_numpy() for c in ("key", "pair"))
+        done = int(np.argmax((key == key[-1]) & (pair == pair[-1])))  # where the last group begins
+        if done:
+            yield _linked(table.slice(0, done), distance)
+        held, rows = table.slice(done).to_batches(), rows - done
+    if rows:
+        yield _linked(pa.Table.from_batches(held).combine_chunks(), distance)
 
 
 def _confirmed(group: pd.DataFrame, like: Similarity) -> pd.DataFrame:
@@ -211,21 +245,20 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), key: str =
     """
     words = like.words
     signed = stored(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        lambda batches: tidied(_signed(batches, words)), "id long, n_shingles long, digest binary, signature binary"), "signatures")
+        lambda batches: tidied(_signed(batches, words)), "id long, n_shingles long, n_bytes long, digest binary, signature binary"), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("signature").alias("signature")), "shingle_sets")
+        F.min("id").alias("id"), F.max("n_bytes").alias("n_bytes"), F.first("signature").alias("signature")), "shingle_sets")
 
     chunks, distance = like.chunks, like.distance
     keys = classes.select("id", "signature").mapInArrow(lambda batches: tidied(_keyed(batches, chunks)), "key long, id long")
     met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = keys.join(met, "key").join(classes.select("id", "signature"), "id")
-    close = (in_blocks(members, "key", SIGNATURE_BLOCK).repartition("key", "pair")
+    close = (in_blocks(members, "key", SIGNATURE_BLOCK).repartition("key", "pair").sortWithinPartitions("key", "pair")
              .mapInArrow(lambda batches: tidied(_close(batches, distance)), "a long, b long"))
     groups = connected_components(close)
 
-    sized = groups.groupBy("component").agg(F.count("*").alias("n"))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    compared = in_blocks(groups.join(sized, "component").withColumnRenamed("node", "id"), "component", BLOCK)
+    compared = text_blocks(groups.withColumnRenamed("node", "id").join(classes.select("id", "n_bytes"), "id"))
     links = (texts.join(compared.hint("shuffle_hash"), "id").groupBy("component", "pair")
              .applyInPandas(lambda group: _confirmed(group, like), "a long, b long"))
     joined = connected_components(links).select(F.col("node").alias("class_id"), "component")

@@ -5,9 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from plant_metrics.llm import near_duplicates as near_duplicates_module
 from plant_metrics.llm.components import connected_components
-from plant_metrics.llm.near_duplicates import Similarity, near_duplicates
+from plant_metrics.llm.near_duplicates import Similarity, near_duplicates, text_blocks
 from plant_metrics.llm.repeats import LENGTH, anchored_runs, multikey_order, without_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,6 +85,43 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert in_blocks == {r["doc_id"]: r["component_id"] for r in near_duplicates(frame).collect()}
 
 
+def test_signatures_are_linked_before_the_partition_has_been_read(monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "COMPARED", 100)
+    draw = np.random.default_rng(4)
+    key = np.sort(draw.integers(0, 150, 3000))
+    pair = np.zeros(3000, np.int32)
+    kinds = draw.integers(0, 1 << 16, (40, 64), dtype=np.uint16)
+    kind, ids = draw.integers(0, 40, 3000), draw.permutation(3000)
+    read = []
+
+    def batches():
+        for at in range(0, 3000, 30):
+            read.append(at)
+            rows = slice(at, at + 30)
+            yield pa.record_batch([pa.array(key[rows]), pa.array(pair[rows]), pa.array(ids[rows]),
+                                   pa.array([kinds[k].tobytes() for k in kind[rows]])], ["key", "pair", "id", "signature"])
+
+    links, ahead = [], []
+    for found in near_duplicates_module._close(batches(), 10):
+        ahead.append(len(read) * 30)
+        links += zip(*(c.to_pylist() for c in found.columns))
+    assert ahead[0] <= 200 and len(ahead) > 15
+    first: dict = {}
+    expected = [(int(i), first.setdefault(place, int(i))) for place, i in zip(zip(key.tolist(), kind.tolist()), ids)]
+    assert reachable(range(3000), links) == reachable(range(3000), expected)
+
+
+def test_long_texts_are_dealt_to_more_blocks(spark):
+    rows = [(i, 7, 1_000_000) for i in range(40)] + [(100 + i, 8, 500) for i in range(40)] + [(200, 9, 10 ** 9), (201, 9, 10)]
+    together: dict = {}
+    for r in text_blocks(spark.createDataFrame(rows, "id long, component long, n_bytes long")).collect():
+        together.setdefault((r["component"], r["pair"]), set()).add(r["id"])
+    assert max(len(ids) for (component, _), ids in together.items() if component == 7) <= 20
+    assert [ids for (component, _), ids in together.items() if component == 8] == [set(range(100, 140))]
+    met = {(a, b) for ids in together.values() for a in ids for b in ids}
+    assert {(a, b) for a in range(40) for b in range(40)} | {(200, 201)} <= met
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0 and without_repeats(empty).count() == 0
