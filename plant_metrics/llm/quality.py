@@ -8,11 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plant_metrics.llm.storage import stored
+
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8  # words that count as a repeat together
 BUCKETS = 1 << 16  # hashed places of words and word pairs
-HELD_OUT = 5  # one in so many trusted documents sets the threshold instead of the weights
+PARTS = 5  # of the trusted documents; the threshold judges each part by weights from the others
 
 
 def _words(text: Column) -> Column:
@@ -86,39 +88,51 @@ def _terms(words: Column, pairs: Column) -> Column:
     return F.concat(F.transform(words, lambda word: F.xxhash64(F.lit(1), word)), pairs)
 
 
-def _trusted_sample(trusted: DataFrame, key: str, most_trusted: int) -> DataFrame:
-    """The first trusted keys by hash, and which of them are held out of the weights."""
-    return (trusted.select(F.col(key).alias("trusted_key")).where("trusted_key is not null").distinct()
-            .orderBy(F.xxhash64("trusted_key"), "trusted_key").limit(most_trusted)
-            .withColumn("held_out", F.pmod(F.xxhash64(F.lit(5), "trusted_key"), F.lit(HELD_OUT)) == 0))
+def trusted_texts(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``text`` of every document whose key is in ``trusted``, and the ``part`` (0 to 4) it belongs to.
 
+    Stored, since several steps read it and the join may have to shuffle whole texts.
+    """
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
+        trusted.select(F.col(key).alias("key")), "key", "left_semi")
+    return stored(found.select("text", F.pmod(F.xxhash64(F.lit(5), "key"), F.lit(PARTS)).cast("int").alias("part")), "trusted_texts")
 
-def wording_weights(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-                    most_trusted: int = 5000) -> list[float]:
-    """Log ratio of each hashed place's share in trusted documents to its share in all of ``docs``.
 
-    ``trusted`` holds keys of documents known to be good; the ``most_trusted`` first by
-    hash are used, without those held out for the threshold. The corpus counts cover
-    every document. Both multinomials are smoothed by one count a place.
-    """
-    fitted = _trusted_sample(trusted, key, most_trusted).where("not held_out")
+def _term_places(docs: DataFrame, text: str, *more: str) -> DataFrame:
+    """The hashed ``place`` of every word and word pair, with ``more`` columns."""
     words = _words(F.col(text))
-    counted = (docs.join(F.broadcast(fitted), F.col(key) == F.col("trusted_key"), "left")
-               .select(F.col("trusted_key").isNotNull().alias("good"), F.explode(_terms(words, _pairs(words))).alias("term"))
-               .groupBy(F.pmod("term", F.lit(BUCKETS)).alias("place")).agg(F.count("*").alias("n"), F.count_if("good").alias("n_good")).collect())
-    everywhere, good = np.ones(BUCKETS), np.ones(BUCKETS)
-    for row in counted:  # one row a place at most
+    return docs.select(*more, F.explode(_terms(words, _pairs(words))).alias("term")).select(
+        *more, F.pmod("term", F.lit(BUCKETS)).alias("place"))
+
+
+def wording_weights(docs: DataFrame, good: DataFrame, text: str = "text") -> np.ndarray:
+    """Log ratio of each hashed place's share in trusted texts to its share in all of ``docs``.
+
+    ``good`` comes from ``trusted_texts``. Row i leaves out the trusted texts of part i;
+    the last row counts them all. The corpus counts cover every document. All
+    multinomials are smoothed by one count a place.
+    """
+    everywhere, parts = np.ones(BUCKETS), np.zeros((PARTS, BUCKETS))
+    for row in _term_places(docs, text).groupBy("place").agg(F.count("*").alias("n")).collect():  # one row a place at most
         everywhere[row["place"]] += row["n"]
-        good[row["place"]] += row["n_good"]
-    return np.log(good / good.sum() * everywhere.sum() / everywhere).tolist()
+    by_part = [F.count_if(F.col("part") == part) for part in range(PARTS)]
+    for place, *n in _term_places(good, "text", "part").groupBy("place").agg(*by_part).collect():
+        parts[:, place] = n
+    trusted = 1 + parts.sum(0) - np.vstack([parts, np.zeros(BUCKETS)])
+    # Six decimals: the weights stand in the query plan, whose text the driver keeps.
+    return np.log(trusted / trusted.sum(1, keepdims=True) * everywhere.sum() / everywhere).round(6)
 
 
-def _wording(weights: list[float]) -> Column:
-    """Mean weight of the words and word pairs; null without words."""
+def _wording(weights: np.ndarray, row: Column | None = None) -> Column:
+    """Mean weight of the words and word pairs, by the given ``row`` of several; null without words."""
     # One string, which the optimizer turns into an array once; an array literal is sent value by value.
-    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    total = F.aggregate(_terms(F.col("_words"), F.col("_pairs")), F.lit(0.0),
-                        lambda acc, term: acc + F.get(table, F.pmod(term, F.lit(BUCKETS)).cast("int")))
+    table = F.split(F.lit(",".join(map(repr, weights.ravel().tolist()))), ",").cast("array<double>")
+
+    def place(term: Column) -> Column:
+        at = F.pmod(term, F.lit(BUCKETS)).cast("int")
+        return at if row is None else at + row * BUCKETS
+
+    total = F.aggregate(_terms(F.col("_words"), F.col("_pairs")), F.lit(0.0), lambda acc, term: acc + F.get(table, place(term)))
     return F.when(F.col("_word_chars") > 0, total / (2 * F.size("_pairs")))
 
 
@@ -126,19 +140,19 @@ def _form_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def wording_threshold(docs: DataFrame, trusted: DataFrame, weights: list[float], key: str = "doc_id",
-                      text: str = "text", most_trusted: int = 5000) -> float:
-    """The least wording that still passes, from trusted documents that the weights have not seen.
+def wording_threshold(good: DataFrame, weights: np.ndarray) -> float:
+    """The least wording that still passes, from all trusted texts, each judged by weights that have not seen it.
 
     It lies as far below their lowest twentieth as that lies below their median, so
-    that few held-out documents do not cut into ordinary ones. Only documents of good form
+    that few trusted documents do not cut into ordinary ones. Only documents of good form
     count. Without any, nothing is known of trusted wording and all of it passes.
     """
-    held_out = _trusted_sample(trusted, key, most_trusted).where("held_out").select("trusted_key")
-    seen = docs.join(F.broadcast(held_out), F.col(key) == F.col("trusted_key"), "left_semi")
     # A filter on the measures would be pushed below them and compute them many times over.
-    judged = _measured(seen, text, {"wording": _wording(weights)}).select(F.when(~_form_failed(), F.col("wording")).alias("wording"))
-    low, middle = judged.agg(F.percentile("wording", F.lit(0.05)), F.percentile("wording", F.lit(0.5))).first()
+    judged = _measured(good, "text", {"wording": _wording(weights[:PARTS], F.col("part"))}).select(
+        F.when(~_form_failed(), F.round("wording", 4)).alias("wording"))
+    # Counted by value first: the task that finds the percentiles gets few rows, however many texts there are.
+    low, middle = judged.groupBy("wording").agg(F.count("*").alias("n")).agg(
+        F.percentile("wording", F.lit(0.05), F.col("n")), F.percentile("wording", F.lit(0.5), F.col("n"))).first()
     return -math.inf if low is None else 2 * low - middle
 
 
@@ -151,9 +165,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float | None =
     trusted documents and the whole corpus. A document is kept when its form passes
     and its wording reaches ``threshold``; without one, ``wording_threshold`` sets it.
     """
-    weights = wording_weights(docs, trusted, key, text)
+    good = trusted_texts(docs, trusted, key, text)
+    weights = wording_weights(docs, good, text)
     if threshold is None:
-        threshold = wording_threshold(docs, trusted, weights, key, text)
-    return (_measured(docs, text, {"wording": _wording(weights)})
+        threshold = wording_threshold(good, weights)
+    return (_measured(docs, text, {"wording": _wording(weights[PARTS])})
             .withColumn("base_failed", _form_failed())
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("wording") >= threshold, F.lit(False))))

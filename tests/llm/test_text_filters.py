@@ -3,13 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plant_metrics.llm import language_id
 from plant_metrics.llm.language_id import fit_languages, identify
 from plant_metrics.llm.personal_data import personal_spans, redact
-from plant_metrics.llm.quality import judge_quality, text_measures
+from plant_metrics.llm.quality import BUCKETS, PARTS, judge_quality, text_measures, trusted_texts, wording_threshold, wording_weights
 from plant_metrics.llm.url_filter import LONG_TERM, SOFT, STRICT, VOCABULARY, judge_urls, term_automaton, term_weight
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -268,6 +269,24 @@ def test_wording_of_good_form_is_rejected_when_trusted_texts_lack_it(spark, data
     assert sum(good) >= 0.95 * len(good) and sum(bad) <= 0.75 * len(bad)
 
 
+def test_every_trusted_document_counts_in_weights_and_threshold(spark):
+    docs = spark.range(7000).selectExpr("id AS doc_id", "concat('same words w', id) AS text")
+    trusted = docs.where("doc_id < 6500").select("doc_id")
+    good = trusted_texts(docs, trusted.union(trusted).union(spark.sql("SELECT CAST(NULL AS long)")))
+    parts = {r["part"]: r["count"] for r in good.groupBy("part").count().collect()}
+    assert sum(parts.values()) == 6500 and set(parts) == set(range(PARTS))
+    weights = wording_weights(docs, good)
+    same = spark.sql(f"SELECT pmod(xxhash64(1, 'same'), {BUCKETS})").first()[0]
+    # Three words and three pairs a document; 'same' and 'words' and their pair stand in each.
+    for row, n in enumerate([*(6500 - parts[p] for p in range(PARTS)), 6500]):
+        expected = np.log((n + 1) / (6 * n + BUCKETS) * (6 * 7000 + BUCKETS) / 7001)
+        assert abs(weights[row][same] - expected) < 0.01
+    # Texts of good form in one part only: judged by the weights that leave this part out.
+    level = np.arange(PARTS + 1.0)[:, None] * np.ones(BUCKETS)
+    long = spark.range(30).selectExpr("concat_ws(' ', transform(sequence(1, 40), i -> concat('w', i * 100 + id))) AS text", "3 AS part")
+    assert wording_threshold(long, level) == 3
+
+
 def test_quality_without_trusted_documents_goes_by_form(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(30))), (2, "short one")], "doc_id long, text string")
     assert {r["doc_id"]: r["kept"] for r in judge_quality(docs, docs.where("false").select("doc_id")).collect()} == {1: True, 2: False}
