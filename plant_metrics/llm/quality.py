@@ -15,6 +15,8 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8  # words that count as a repeat together
 BUCKETS = 1 << 16  # hashed places of words and word pairs
 PARTS = 5  # of the trusted documents; the threshold judges each part by weights from the others
+BITMAP = 1 << 15  # bits in one of Spark's bitmaps
+MOST_BITMAPS = 1 << 12  # 16 MB
 
 
 def _words(text: Column) -> Column:
@@ -88,21 +90,42 @@ def _terms(words: Column, pairs: Column) -> Column:
     return F.concat(F.transform(words, lambda word: F.xxhash64(F.lit(1), word)), pairs)
 
 
+def with_trusted_key(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``trusted``; texts stay where they are read.
+
+    Bitmaps of the hashed trusted keys, about 16 bits a key, go to every task and leave out
+    most other rows. Of the remaining rows only the keys are compared with ``trusted``; the
+    few that are not in it are then taken out. Beyond some ten million trusted keys
+    the bitmaps fill up, more rows remain, and Spark may shuffle these.
+    """
+    bitmaps = min(1 + trusted.count() * 16 // BITMAP, MOST_BITMAPS)
+    # As strings, int and long keys have the same hash.
+    place = F.pmod(F.xxhash64(F.col("key").cast("string")), F.lit(bitmaps * BITMAP)) + 1
+    number, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = trusted.where("key IS NOT NULL").groupBy(number.alias("_number")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (docs.where("key IS NOT NULL").withColumn("_number", number).join(F.broadcast(marks), "_number")
+              .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns))
+    others = stored(likely.select("key").join(trusted, "key", "left_anti"), "untrusted_keys")
+    return likely.join(others, "key", "left_anti")
+
+
 def trusted_texts(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``text`` of every document whose key is in ``trusted``, and the ``part`` (0 to 4) it belongs to.
 
-    Stored, since several steps read it and the join may have to shuffle whole texts.
+    Stored, since several steps read it.
     """
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        trusted.select(F.col(key).alias("key")), "key", "left_semi")
+    found = with_trusted_key(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), trusted.select(F.col(key).alias("key")))
     return stored(found.select("text", F.pmod(F.xxhash64(F.lit(5), "key"), F.lit(PARTS)).cast("int").alias("part")), "trusted_texts")
 
 
 def _term_places(docs: DataFrame, text: str, *more: str) -> DataFrame:
     """The hashed ``place`` of every word and word pair, with ``more`` columns."""
     words = _words(F.col(text))
-    return docs.select(*more, F.explode(_terms(words, _pairs(words))).alias("term")).select(
-        *more, F.pmod("term", F.lit(BUCKETS)).alias("place"))
+    # The same terms as _terms gives, hashed row by row: Spark compiles that, but not functions over arrays.
+    pairs = docs.select(*more, F.inline(F.arrays_zip(words.alias("word"), _from(words, 2).alias("next"))).alias("word", "next"))
+    terms = F.array(F.xxhash64(F.lit(1), "word"), F.xxhash64("word", "next"))
+    return pairs.select(*more, F.explode(terms).alias("term")).select(*more, F.pmod("term", F.lit(BUCKETS)).alias("place"))
 
 
 def wording_weights(docs: DataFrame, good: DataFrame, text: str = "text") -> np.ndarray:

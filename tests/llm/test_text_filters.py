@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plant_metrics.llm import language_id
 from plant_metrics.llm.language_id import fit_languages, identify
 from plant_metrics.llm.personal_data import personal_spans, redact
-from plant_metrics.llm.quality import BUCKETS, PARTS, judge_quality, text_measures, trusted_texts, wording_threshold, wording_weights
+from plant_metrics.llm.quality import BUCKETS, PARTS, judge_quality, text_measures, trusted_texts, with_trusted_key, wording_threshold, wording_weights
 from plant_metrics.llm.url_filter import LONG_TERM, SOFT, STRICT, VOCABULARY, judge_urls, term_automaton, term_weight
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -287,6 +287,21 @@ def test_every_trusted_document_counts_in_weights_and_threshold(spark):
     assert wording_threshold(long, level) == 3
 
 
+def test_trusted_texts_are_found_without_a_shuffle_of_texts(spark):
+    docs = spark.range(40_000).selectExpr("id % 39000 AS key", "concat('text ', id) AS text").union(spark.sql("SELECT NULL, 'no key'"))
+    trusted = spark.range(0, 39_000, 3).selectExpr("CAST(id AS int) AS key").union(spark.sql("SELECT CAST(NULL AS int)"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")  # less than the trusted keys take
+    try:
+        found = with_trusted_key(docs, trusted)
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r["text"] for r in rows) == sorted(f"text {i}" for i in range(40_000) if i % 39_000 % 3 == 0)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+
+
 def test_quality_without_trusted_documents_goes_by_form(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(30))), (2, "short one")], "doc_id long, text string")
     assert {r["doc_id"]: r["kept"] for r in judge_quality(docs, docs.where("false").select("doc_id")).collect()} == {1: True, 2: False}
