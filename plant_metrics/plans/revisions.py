Report revisions: compare the sources once for weeks and months

Symptom: report_revisions compared the sources before and after corrections twice, once to find the affected weeks and once for the months.
Evidence: On 0.12 GB of tables, two jobs each read all movements, demand and shipments of both states; together they shuffled 379 of 536 MB.
Fix: The days with changed weights or hours are found in one job and kept as a small checkpoint, from which weeks and months both follow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 799 s, shuffle 5.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4572 -> 3206 s, shuffle 37.13 -> 22.80 GB, spill 0.00 -> 0.00 GB, read 31.69 -> 20.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 807 -> 807 MB; with hot keys, at 1 GB of input CPU 1177 -> 859 s, shuffle 5.12 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.37 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,6 +19,7 @@ from plant_metrics.plans import reports
 from plant_metrics.plans.history import MONTH, WEEK, as_report_rows
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
 from plant_metrics.schemas import MONTHLY_METRICS, REPORT_ROW
+from plant_metrics.session import checkpoint_root
 from plant_metrics.sources.parquet import Tables
 from plant_metrics.versions import VersionLog
 
@@ -96,18 +97,20 @@ class Changes:
 
 def affected(weeks: DataFrame, months: DataFrame, changes: Changes) -> tuple[DataFrame, DataFrame]:
     """The weeks and months whose figures the changed rows can affect."""
-    weights, hours = changes.weight_days(), changes.hour_days()
-
-    def holding(periods: DataFrame, days: DataFrame | None) -> DataFrame:
-        if days is None:
-            return periods.limit(0)
-        return period_days(periods).join(days, "day_date", "left_semi").select("period_start", "period_end").distinct()
-
-    if hours is None:
-        return holding(weeks, weights), holding(months, weights)
-    worked = hours.select(month_start(F.col("day_date")).alias("month")).distinct()
+    found = [days.withColumn("measure", F.lit(name)) for name, days in (("weight", changes.weight_days()), ("hours", changes.hour_days()))
+             if days is not None]
+    if not found:
+        return weeks.limit(0), months.limit(0)
+    checkpoint_root(weeks.sparkSession)
+    days = reduce(DataFrame.union, found).checkpoint()  # so that weeks and months share one comparison of the sources
+    weights = days.where("measure = 'weight'")
+
+    def holding(periods: DataFrame) -> DataFrame:
+        return period_days(periods).join(weights, "day_date", "left_semi").select("period_start", "period_end").distinct()
+
+    worked = days.where("measure = 'hours'").select(month_start(F.col("day_date")).alias("month")).distinct()
     with_hours = months.join(worked, month_start(F.col("period_start")) == F.col("month"), "left_semi")
-    return holding(weeks, weights), holding(months, weights).union(with_hours).distinct()
+    return holding(weeks), holding(months).union(with_hours).distinct()
 
 
 def stored_versions(spark: SparkSession, store: str) -> DataFrame:

@@ -39,6 +39,9 @@ CASES = {
     "time of another month": (changed("time_entry", (5, 33, T("2024-02-10 08:00"), RECORDED, D("30"))), set(), {FEBRUARY}),
     "an item's type": (changed("commercial_item", (61, 101, "F", None), (61, 101, "C", None)), {WEEK}, {MARCH}),
     "a project link": (changed("order_project", (1, 1461, "P1")), set(), {MARCH}),
+    "a repeated movement": ({**GOLDEN, "stock_movement": [*GOLDEN["stock_movement"], (1, 21, 1, "REP", 590, T("2024-03-25"), RECORDED, D("4.125"))]}, {WEEK}, {MARCH}),
+    "rows without keys and times": ({**GOLDEN, "stock_movement": [*GOLDEN["stock_movement"], (None, None, None, None, None, None, None, None)],
+                                     "time_entry": [*GOLDEN["time_entry"], (None, None, None, None, None)]}, set(), set()),
 }
 
 
@@ -49,6 +52,11 @@ def test_changed_rows_lead_to_the_periods_they_affect(spark, periods, case):
     assert tuple({r.period_start for r in f.collect()} for f in found) == (weeks, months)
 
 
+def test_the_sources_are_compared_once_for_weeks_and_months(spark, periods):
+    found = revisions.affected(*periods, revisions.Changes(make_tables(spark, GOLDEN), make_tables(spark, CASES["a movement"][0])))
+    assert not any("moved_at" in f._jdf.queryExecution().optimizedPlan().toString() for f in found)
+
+
 def test_versions_follow_the_corrections(spark, periods, scratch):
     before, after = make_tables(spark, GOLDEN), make_tables(spark, CASES["a movement"][0])
     first = revisions.revise(before, scratch, *periods, AS_OF).collect()
