Report revisions: weekly and monthly reports read their facts once

Symptom: report_revisions read and summed movements, demand and shipments separately for the weekly and for the monthly report, in each of its two runs.
Evidence: On 0.12 GB of tables each run scanned all movements twice. The two scans differed only in their first and last day, so Spark could not share them.
Fix: Period sets given to read_together pass the same date filter to the scans. Spark then reuses the summed facts, and each period still takes only its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 799 s, shuffle 5.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4572 -> 3206 s, shuffle 37.13 -> 22.80 GB, spill 0.00 -> 0.00 GB, read 31.69 -> 20.39 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 807 -> 807 MB; with hot keys, at 1 GB of input CPU 1177 -> 859 s, shuffle 5.12 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.37 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +142,7 @@ class PeriodSet:
         self.lo: dt.date | None = facts["lo"]
         self.hi: dt.date | None = facts["hi"]
         self.count, self.days = int(facts["n"] or 0), int(facts["days"] or 0)
+        self._read_with: tuple[PeriodSet, ...] = (self,)
 
     def calendar(self) -> DataFrame:
         """Period days, broadcast only when the calendar is small."""
@@ -153,7 +156,13 @@ class PeriodSet:
         return F.broadcast(keyed) if self.count <= BROADCAST_CALENDAR_ROWS else keyed
 
     def instant_filter(self, instant: Column) -> Column:
-        """Literal bounds on the bare instant column, so Parquet can skip row groups."""
+        """Literal bounds on the bare instant column, so Parquet can skip row groups.
+
+        They also let through what sets of the same :func:`read_together` need.
+        """
+        return reduce(or_, [s._bounds(instant) for s in self._read_with])
+
+    def _bounds(self, instant: Column) -> Column:
         if self.lo is None or self.hi is None:
             return F.lit(False)
         lo = dt.datetime.combine(self.lo, dt.time())
@@ -172,6 +181,17 @@ class PeriodSet:
         return (instant >= F.lit(lo).cast("timestamp_ntz")) & (instant < F.lit(hi).cast("timestamp_ntz"))
 
 
+def read_together(*sets: PeriodSet) -> tuple[PeriodSet, ...]:
+    """``sets`` for reports that one query computes over the same tables.
+
+    Their facts then pass the same filter, so Spark reads and sums them once for all
+    reports; :func:`assign_instants` still gives each period only its own.
+    """
+    for s in sets:
+        s._read_with = sets
+    return sets
+
+
 def as_period_set(periods) -> PeriodSet:
     return periods if isinstance(periods, PeriodSet) else PeriodSet(periods)
 

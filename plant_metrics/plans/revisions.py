@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plant_metrics.functions.calendar import month_start
-from plant_metrics.operators.periods import PeriodSet, period_days
+from plant_metrics.operators.periods import PeriodSet, period_days, read_together
 from plant_metrics.plans import reports
 from plant_metrics.plans.history import MONTH, WEEK, as_report_rows
 from plant_metrics.rules import DEFAULT_RULES, ReportRules
@@ -136,7 +136,8 @@ def revise(t: Tables, store: str, weeks: DataFrame, months: DataFrame, as_of, be
         touched = affected(weeks, months, Changes(before, t))
         missing = [p.join(stored.where(F.col("kind") == k), "period_start", "left_anti") for p, k in ((weeks, WEEK), (months, MONTH))]
         weeks, months = (a.union(m).distinct() for a, m in zip(touched, missing))
-    rows = as_report_rows(reports.weekly_report(t, PeriodSet(weeks), rules), reports.monthly_report(t, PeriodSet(months), as_of, rules))
+    weekly, monthly = read_together(PeriodSet(weeks), PeriodSet(months))
+    rows = as_report_rows(reports.weekly_report(t, weekly, rules), reports.monthly_report(t, monthly, as_of, rules))
     latest = stored.select("kind", "period_start", "version", F.struct("period_end", *MONTHLY_METRICS).alias("latest"))
     differs = F.col("version").isNull() | ~F.struct("period_end", *MONTHLY_METRICS).eqNullSafe(F.col("latest"))
     new = (rows.join(latest, ["kind", "period_start"], "left").where(differs)

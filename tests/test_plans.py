@@ -6,6 +6,10 @@ import os
 import pytest
 
 from plant_metrics import jobs
+from plant_metrics.operators.periods import PeriodSet, read_together
+from plant_metrics.plans import reports
+from plant_metrics.plans.history import as_report_rows
+from plant_metrics.sources.parquet import load_tables
 
 
 def _plan(df) -> str:
@@ -63,3 +67,17 @@ def test_demand_is_summed_before_the_item_shuffle(spark, root):
     lines = _plan(jobs.released_demand_drop_reasons(spark, root)).splitlines()
     by_item = [line for line in lines if "Exchange hashpartitioning(company_item_id" in line and "order_id" not in line]
     assert by_item and any("HashAggregate(keys=[company_item_id" in line and "partial_sum(qty" in line for line in lines)
+
+
+def test_reports_over_periods_read_together_share_their_scans(spark, root):
+    t, weeks, months = load_tables(spark, root), jobs.history_weeks(spark), jobs.history_months(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # otherwise shared steps show only once they have run
+    try:
+        weekly, monthly = read_together(PeriodSet(weeks), PeriodSet(months))
+        plan = _plan(as_report_rows(reports.weekly_report(t, weekly), reports.monthly_report(t, monthly, jobs.REPORT_AS_OF)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    for table in ("stock_movement", "material_demand", "shipment", "shipment_line", "sales_line", "time_entry"):
+        assert sum(f"/{table}.parquet" in line for line in scans) == 1, table
