@@ -68,8 +68,8 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 def _step(siblings: Column, position: Column) -> Column:
     """The siblings' digests to the left and to the right of ``position`` (from 0)."""
-    return F.struct(F.array_join(F.slice(siblings, F.lit(1), position), "").alias("before"),
-                    F.array_join(F.slice(siblings, position + 2, F.lit(CHILDREN)), "").alias("after"))
+    return F.named_struct(F.lit("before"), F.array_join(F.slice(siblings, F.lit(1), position), ""),
+                          F.lit("after"), F.array_join(F.slice(siblings, position + 2, F.lit(CHILDREN)), ""))
 
 
 def _descend(nodes: DataFrame, records: list[DataFrame]) -> DataFrame:
@@ -121,11 +121,17 @@ def with_proofs(rows: DataFrame, digest: str = "leaf", group: str = "lang", orde
                        F.array().cast(f"array<{STEP}>").alias("path"))
     of_groups = _descend(start, upper).join(groups.select("rank", F.col("name").alias("tree")), "rank").select(
         "tree", "root", F.col("digest").alias("subroot"), "digest", F.lit(0).cast("long").alias("rank"), "path")
-    of_runs = _descend(of_groups, records).drop("digest")
-    last = F.when(F.col("joined"), F.array(_step(F.col("children.digest"), F.col("nth")))).otherwise(F.array().cast(f"array<{STEP}>"))
-    return (runs.join(of_runs, ["tree", "rank"])
-            .select("subroot", "root", "path", "joined", "children", F.posexplode("children").alias("nth", "leaf"))
-            .select("leaf.row.*", "subroot", "root", F.reverse(F.concat("path", last)).alias("proof")))
+    # Paths grow with the tree, so they meet the runs only once for every parent of runs.
+    parents = _descend(of_groups, records[1:])
+    siblings = records[0].dropDuplicates(["digest"]) if records else parents.select("digest", F.array("digest").alias("children")).limit(0)
+    parents = parents.join(siblings, "digest", "left").select(
+        "tree", F.col("rank").alias("above"), "subroot", "root", "path", F.col("children").alias("siblings"))
+    step = lambda joined, nodes, place: F.when(joined, F.array(_step(nodes, place))).otherwise(F.array().cast(f"array<{STEP}>"))
+    of_run = step(F.col("siblings").isNotNull(), F.col("siblings"), (F.col("rank") % CHILDREN).cast("int"))
+    of_leaf = step(F.col("joined"), F.col("children.digest"), F.col("nth"))
+    return (runs.withColumn("above", F.expr(f"rank div {CHILDREN}")).join(parents, ["tree", "above"])
+            .select("subroot", "root", F.concat("path", of_run).alias("path"), "joined", "children", F.posexplode("children").alias("nth", "leaf"))
+            .select("leaf.row.*", "subroot", "root", F.reverse(F.concat("path", of_leaf)).alias("proof")))
 
 
 def folded(leaf: Column, proof: Column) -> Column:

@@ -76,7 +76,7 @@ def top(nodes):
     return nodes[0]
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {None: 1, "": 8, "b": 9, "é": 65, "z": 130}])
+@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 3, "b": 8}, {None: 1, "": 8, "b": 9, "é": 65, "z": 600}])
 def test_proofs_lead_to_the_root(spark, sizes):
     rows = [(i if i else None, lang, f"{lang}{i}") for lang, n in sizes.items() for i in range(n)]
     random.Random(2).shuffle(rows)
@@ -101,13 +101,21 @@ def test_proofs_lead_to_the_root(spark, sizes):
     assert one["digest"] == sha(*(s["before"] + s["after"] for s in one["proof"]))
 
 
-def test_manifest_of_repeated_rows_and_of_none(spark):
-    docs = spark.createDataFrame([(1, "a")] * 20, "doc_id long, lang string").withColumn("leaf", row_digest(F.col("doc_id")))
+@pytest.mark.parametrize("n", [20, 200])
+def test_manifest_of_repeated_rows_and_of_none(spark, n):
+    docs = spark.createDataFrame([(1, "a")] * n, "doc_id long, lang string").withColumn("leaf", row_digest(F.col("doc_id")))
     found = with_proofs(docs).withColumn("again", folded(F.col("leaf"), F.col("proof"))).collect()
-    assert len(found) == 20 and {r["again"] for r in found} == {r["root"] for r in found} == {top([sha("1:1")] * 20)}
+    assert len(found) == n and {r["again"] for r in found} == {r["root"] for r in found} == {top([sha("1:1")] * n)}
     assert with_proofs(docs.limit(0)).collect() == []
 
 
+def test_paths_are_not_copied_for_every_run(spark):
+    leaves = spark.range(130).select(F.col("id").alias("doc_id"), F.lit("a").alias("lang"), row_digest(F.col("id")).alias("leaf"))
+    plan = with_proofs(leaves)._jdf.queryExecution().optimizedPlan().toString()
+    # 17 runs stand below 3 nodes and those below one: rows multiply from the root to the 3 nodes, then from runs to leaves.
+    assert plan.count("Generate posexplode") == 2
+
+
 # --------------------------------------------------------------------------
 # Web archives
 # --------------------------------------------------------------------------
