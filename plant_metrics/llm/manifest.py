@@ -36,9 +36,10 @@ def _ranked(rows: DataFrame) -> DataFrame:
                       .withColumn("nth", F.monotonically_increasing_id()), "ranked")
     numbered = numbered.withColumn("part", F.shiftright("nth", 33))
     in_tree = Window.partitionBy("tree")
-    parts = numbered.groupBy("tree", "part").agg(F.count("*").alias("n"), F.min("nth").alias("first")).select(
+    # Stored, so that Spark knows their size: unless there are very many trees, they are broadcast and the rows stay in place.
+    parts = stored(numbered.groupBy("tree", "part").agg(F.count("*").alias("n"), F.min("nth").alias("first")).select(
         "tree", "part", F.sum("n").over(in_tree).alias("size"),
-        (F.sum("n").over(in_tree.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"))
+        (F.sum("n").over(in_tree.orderBy("part")) - F.col("n") - F.col("first")).alias("shift")), "parts")
     return (numbered.join(parts, ["tree", "part"]).withColumn("rank", F.col("nth") + F.col("shift"))
             .drop("nth", "part", "shift", "place"))
 

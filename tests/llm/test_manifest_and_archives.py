@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plant_metrics.llm.fill_in_middle import cut_points, fill_in_middle, restored
-from plant_metrics.llm.manifest import folded, proof_digest, row_digest, with_proofs
+from plant_metrics.llm.manifest import _ranked, folded, proof_digest, row_digest, with_proofs
 from plant_metrics.llm.web_archive import archive_pages, inflated, member, read_archives, records
 
 UNIT = re.compile("[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -109,6 +109,21 @@ def test_manifest_of_repeated_rows_and_of_none(spark, n):
     assert with_proofs(docs.limit(0)).collect() == []
 
 
+def test_ranks_are_found_without_shuffling_sorted_rows_again(spark):
+    rows = spark.range(5000).select(F.lit("=a").alias("tree"), F.col("id").alias("place"), row_digest(F.col("id")).alias("digest"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "20k")  # far less than the rows take, as with a large table
+    try:
+        ranked = _ranked(rows)
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        found = {r["digest"]: (r["rank"], r["size"]) for r in ranked.collect()}
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert found == {sha(f"{len(str(i))}:{i}"): (i, 5000) for i in range(5000)}
+
+
 def test_paths_are_not_copied_for_every_run(spark):
     leaves = spark.range(130).select(F.col("id").alias("doc_id"), F.lit("a").alias("lang"), row_digest(F.col("id")).alias("leaf"))
     plan = with_proofs(leaves)._jdf.queryExecution().optimizedPlan().toString()
